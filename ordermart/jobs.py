@@ -9,63 +9,88 @@ the session's checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.functions.dates import build_calendar
-from ordermart.operators import conform, dashboard, measures, quality, reports
-from ordermart.sources.tables import read_feed, read_warehouse
+from ordermart.operators import conform, dashboard, measures, quality, reports, staging, warehouse
+from ordermart.sources import csv_drops
+from ordermart.session import prepare_session
+from ordermart.sources.tables import read_feed, read_feed_files, read_job_log, read_warehouse
+
+
+def job(fn):
+    """Mark a (spark, folder) job: the session gets its runtime settings before the plan is built."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        prepare_session(spark)
+        return fn(spark, folder)
+    return run
 
 
 # Warehouse reports -----------------------------------------------------------
 
+@job
 def revenue_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return reports.revenue_by_restaurant(wh.facts, wh.restaurants)
 
 
+@job
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return reports.revenue_by_category(wh.facts, wh.food_items)
 
 
+@job
 def daily_order_trend(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return reports.daily_order_trend(wh.facts, build_calendar(spark))
 
 
+@job
 def payment_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_breakdown(read_warehouse(spark, folder).facts)
 
 
+@job
 def driver_performance(spark: SparkSession, folder: str) -> DataFrame:
     return reports.driver_performance(read_warehouse(spark, folder).facts)
 
 
+@job
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return reports.top_customers(wh.facts, wh.customers)
 
 
+@job
 def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return reports.status_breakdown(read_warehouse(spark, folder).facts)
 
 
+@job
 def customer_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return reports.customer_leaderboard(wh.facts, wh.customers)
 
 
+@job
 def orders_by_category(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return reports.orders_by_category(wh.facts, wh.food_items)
 
 
+@job
 def revenue_by_restaurant_sliced(spark: SparkSession, folder: str) -> DataFrame:
     """The restaurant report under the summer slicer (June to August) for delivered orders."""
     wh = read_warehouse(spark, folder)
     return reports.revenue_by_restaurant_in_months(wh.facts, wh.restaurants, [6, 7, 8])
 
 
+@job
 def cancellation_rate_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return reports.cancellation_rate_by_restaurant(wh.facts, wh.restaurants)
@@ -73,12 +98,14 @@ def cancellation_rate_by_restaurant(spark: SparkSession, folder: str) -> DataFra
 
 # BI model and measures -------------------------------------------------------
 
+@job
 def star_view(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return measures.star_view(wh.facts, wh.customers, wh.restaurants, wh.food_items,
                               build_calendar(spark))
 
 
+@job
 def slice_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders of January and February in Marrowgate that were delivered or cancelled."""
     wh = read_warehouse(spark, folder)
@@ -86,27 +113,33 @@ def slice_orders(spark: SparkSession, folder: str) -> DataFrame:
                                  cities=["Marrowgate"], statuses=["Delivered", "Cancelled"])
 
 
+@job
 def avg_order_value(spark: SparkSession, folder: str) -> DataFrame:
     return measures.avg_order_value(read_warehouse(spark, folder).facts)
 
 
+@job
 def avg_order_value_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return measures.avg_order_value_by_month(read_warehouse(spark, folder).facts)
 
 
+@job
 def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
     return measures.cancellation_rate(read_warehouse(spark, folder).facts)
 
 
+@job
 def mom_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
     return measures.mom_revenue_change(read_warehouse(spark, folder).facts)
 
 
+@job
 def mom_revenue_change_by_city(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return measures.mom_revenue_change_by_city(wh.facts, wh.restaurants)
 
 
+@job
 def warehouse_counts(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return measures.warehouse_counts(wh.facts, wh.customers, wh.restaurants)
@@ -114,76 +147,91 @@ def warehouse_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Dashboard figures over the raw feed -------------------------------------------
 
+@job
 def order_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.order_kpis(read_feed(spark, folder))
 
 
+@job
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.monthly_revenue(read_feed(spark, folder))
 
 
+@job
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.status_counts(read_feed(spark, folder))
 
 
+@job
 def gross_revenue_by_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.gross_revenue_by_restaurant(read_feed(spark, folder))
 
 
+@job
 def gross_revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.gross_revenue_by_category(read_feed(spark, folder))
 
 
+@job
 def restaurant_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.restaurant_ratings(read_feed(spark, folder))
 
 
+@job
 def orders_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.orders_by_city(read_feed(spark, folder))
 
 
+@job
 def recent_orders(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.recent_orders(read_feed(spark, folder))
 
 
 # Conforming ------------------------------------------------------------------
 
+@job
 def clean_fields(spark: SparkSession, folder: str) -> DataFrame:
     return conform.clean_fields(read_feed(spark, folder))
 
 
+@job
 def normalize_keys(spark: SparkSession, folder: str) -> DataFrame:
     return conform.normalize_keys(read_feed(spark, folder))
 
 
+@job
 def type_orders(spark: SparkSession, folder: str) -> DataFrame:
     return conform.type_orders(read_feed(spark, folder))
 
 
+@job
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return conform.split_rejects(read_feed(spark, folder))
 
 
+@job
 def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     return conform.reject_counts(read_feed(spark, folder))
 
 
 # Data quality ------------------------------------------------------------------
 
+@job
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_report(read_feed(spark, folder))
 
 
+@job
 def dq_report_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_report_by_delivery(read_feed(spark, folder))
 
 
 def _feed_rule(rule: str):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
+    def run(spark: SparkSession, folder: str) -> DataFrame:
         return quality.dq_rule(read_feed(spark, folder), rule)
-    job.__name__ = f"dq_{rule}"
-    job.__doc__ = f"The feed rule '{rule}' over every order row."
-    return job
+    run.__name__ = f"dq_{rule}"
+    run.__doc__ = f"The feed rule '{rule}' over every order row."
+    return job(run)
 
 
 dq_id_present = _feed_rule("id_present")
@@ -199,19 +247,112 @@ dq_cancelled_no_driver = _feed_rule("cancelled_no_driver")
 dq_delivered_complete = _feed_rule("delivered_complete")
 
 
+@job
 def dq_id_unique(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_id_unique(read_feed(spark, folder))
 
 
+@job
 def dq_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_row_count(read_feed(spark, folder))
 
 
+@job
 def dq_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_constraints(read_feed(spark, folder))
 
 
+@job
 def dq_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return quality.dq_foreign_keys(wh.facts, wh.customers, wh.restaurants, wh.food_items)
 
+
+
+# Staging -----------------------------------------------------------------------
+
+# Clock of the sample runs: every staged row and loaded member carries this time.
+RUN_TIME = dt.datetime(2026, 3, 1, 0, 0, 0)
+
+
+@job
+def pending_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.pending_orders(read_feed(spark, folder), read_job_log(spark, folder))
+
+
+@job
+def pending_count(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.pending_count(read_feed(spark, folder), read_job_log(spark, folder))
+
+
+@job
+def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.mark_processed(read_feed(spark, folder), read_job_log(spark, folder))
+
+
+# CSV drops ---------------------------------------------------------------------
+
+@job
+def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_drops.read_order_files(read_feed_files(spark, folder))
+
+
+@job
+def dq_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return csv_drops.header_check(read_feed_files(spark, folder))
+
+
+# Warehouse loads ---------------------------------------------------------------
+
+@job
+def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    wh = read_warehouse(spark, folder)
+    return warehouse.new_customer_keys(wh.customers, read_feed(spark, folder))
+
+
+@job
+def load_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    wh = read_warehouse(spark, folder)
+    return warehouse.load_dim_customers(wh.customers, read_feed(spark, folder), RUN_TIME)
+
+
+@job
+def customer_updates(spark: SparkSession, folder: str) -> DataFrame:
+    wh = read_warehouse(spark, folder)
+    return warehouse.customer_updates(wh.customers, read_feed(spark, folder))
+
+
+@job
+def load_dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
+    wh = read_warehouse(spark, folder)
+    return warehouse.load_dim_restaurants(wh.restaurants, read_feed(spark, folder), RUN_TIME)
+
+
+@job
+def load_dim_food_items(spark: SparkSession, folder: str) -> DataFrame:
+    wh = read_warehouse(spark, folder)
+    return warehouse.load_dim_food_items(wh.food_items, read_feed(spark, folder), RUN_TIME)
+
+
+@job
+def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
+    wh = read_warehouse(spark, folder)
+    return warehouse.resolve_feed_keys(read_feed(spark, folder), wh.customers, wh.restaurants,
+                                       wh.food_items)
+
+
+@job
+def load_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """New fact rows, keyed against the dimensions as the same run's dimension loads leave them."""
+    wh = read_warehouse(spark, folder)
+    feed = read_feed(spark, folder)
+    customers = warehouse.load_dim_customers(wh.customers, feed, RUN_TIME).checkpoint()
+    restaurants = warehouse.load_dim_restaurants(wh.restaurants, feed, RUN_TIME).checkpoint()
+    food_items = warehouse.load_dim_food_items(wh.food_items, feed, RUN_TIME).checkpoint()
+    return warehouse.load_fact_orders(wh.facts, feed, customers, restaurants, food_items, RUN_TIME)
+
+
+@job
+def merge_order_updates(spark: SparkSession, folder: str) -> DataFrame:
+    wh = read_warehouse(spark, folder)
+    return warehouse.merge_order_updates(wh.facts, read_feed(spark, folder), RUN_TIME)

@@ -16,8 +16,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # The conforming steps alias many derived columns; inferring constraints
+    # across them grows combinatorially and stalls the optimizer.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
+# The subset above that can change on a running session.
+RUNTIME_SETTINGS = ["spark.sql.session.timeZone", "spark.sql.constraintPropagation.enabled"]
+
 
 def build_session(master: str | None = None, app_name: str = "ordermart",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -38,7 +44,8 @@ def build_session(master: str | None = None, app_name: str = "ordermart",
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings to an existing session and make sure a checkpoint folder exists."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key in RUNTIME_SETTINGS:
+        spark.conf.set(key, SESSION_DEFAULTS[key])
     checkpoint_root(spark)
     return spark
 
