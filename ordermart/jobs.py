@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.functions.dates import build_calendar
 from ordermart.operators import conform, dashboard, measures, quality, reports, staging, warehouse
 from ordermart.sources import csv_drops
-from ordermart.session import prepare_session
+from ordermart import schemas
+from ordermart.plans import audit, runs
+from ordermart.plans.audit import JobLog
+from ordermart.plans.refresh import refresh, stage_batch
+from ordermart.plans.store import WarehouseStore
+from ordermart.session import prepare_session, work_dir
 from ordermart.sources.tables import read_feed, read_feed_files, read_job_log, read_warehouse
 
 
@@ -356,3 +361,114 @@ def load_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 def merge_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
     return warehouse.merge_order_updates(wh.facts, read_feed(spark, folder), RUN_TIME)
+
+
+# Runs that write: each works in a fresh folder under the session's checkpoint root --
+
+def _store_from(spark: SparkSession, folder: str, purpose: str) -> tuple[WarehouseStore, JobLog]:
+    """A new store holding the folder's warehouse as its first run, with an empty job log."""
+    root = work_dir(spark, purpose)
+    store = WarehouseStore(spark, root)
+    store.initialize(read_warehouse(spark, folder), RUN_TIME)
+    return store, JobLog(spark, f"{root}/job_events")
+
+
+@job
+def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the whole feed as batch 1 and return the staged rows as written."""
+    root = work_dir(spark, "stage-orders")
+    store, log = WarehouseStore(spark, root), JobLog(spark, f"{root}/job_events")
+    count = stage_batch(store, read_feed(spark, folder), 1, RUN_TIME, log)
+    if count == 0:
+        return spark.createDataFrame([], schemas.STAGING)
+    return store.read_staging([1])
+
+
+@job
+def stage_new_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage only the first arriving row of each order id (and every row without id) into empty staging."""
+    root = work_dir(spark, "stage-new-orders")
+    store = WarehouseStore(spark, root)
+    staged = staging.stage_new_orders(read_feed(spark, folder), 1, RUN_TIME)
+    store.write_staging(1, staged)
+    return store.read_staging([1])
+
+
+@job
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the whole feed as one batch into the folder's warehouse; the fact as committed."""
+    store, log = _store_from(spark, folder, "refresh")
+    stage_batch(store, read_feed(spark, folder), 1, RUN_TIME, log)
+    refresh(store, RUN_TIME, log)
+    return store.read_facts()
+
+
+@job
+def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV drops to the warehouse in one run; the run summary."""
+    store, log = _store_from(spark, folder, "csv-to-warehouse")
+    summary = runs.csv_to_warehouse(store, read_feed_files(spark, folder), RUN_TIME, log,
+                                    quarantine=f"{store.root}/malformed")
+    return summary.frame(spark)
+
+
+@job
+def incremental_load_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading each delivered file as its own refresh, in arrival order, inserts and updates.
+
+    The per-delivery counts are computed in one pass over the feed; the
+    delivery-by-delivery load itself, which commits the warehouse after every
+    file, is ``ordermart.plans.runs.load_by_delivery``.
+    """
+    wh = read_warehouse(spark, folder)
+    return warehouse.delivery_report(read_feed(spark, folder), wh.facts)
+
+
+@job
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserted, updated and unchanged rows of each table after one refresh over the whole feed."""
+    before = read_warehouse(spark, folder)
+    store, log = _store_from(spark, folder, "load-summary")
+    stage_batch(store, read_feed(spark, folder), 1, RUN_TIME, log)
+    refresh(store, RUN_TIME, log)
+    after = store.read()
+    parts = []
+    for name, old, new in [(schemas.CUSTOMERS, before.customers, after.customers),
+                           (schemas.RESTAURANTS, before.restaurants, after.restaurants),
+                           (schemas.FOOD_ITEMS, before.food_items, after.food_items),
+                           (schemas.FACTS, before.facts, after.facts)]:
+        key, compared = runs.SUMMARY_COLUMNS[name]
+        parts.append(runs.load_summary(old, new, key, compared, name))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+@job
+def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the seven tables empty (the calendar filled) in a fresh folder; list them with schema and rows."""
+    return runs.create_tables(spark, work_dir(spark, "tables"))
+
+
+@job
+def export_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the star tables and calendar as Parquet to a folder, then read them back and count."""
+    wh = read_warehouse(spark, folder)
+    tables = {schemas.CUSTOMERS: wh.customers, schemas.RESTAURANTS: wh.restaurants,
+              schemas.FOOD_ITEMS: wh.food_items, schemas.FACTS: wh.facts,
+              "dim_date": build_calendar(spark)}
+    return runs.export_tables(spark, tables, work_dir(spark, "export"))
+
+
+@job
+def log_job_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Record every run of the job log as opening and closing events, then fold them back into the log."""
+    log = JobLog(spark, work_dir(spark, "job-events"))
+    log.append(audit.events_of(read_job_log(spark, folder)))
+    return log.state()
+
+
+@job
+def job_history(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.job_history(read_job_log(spark, folder))

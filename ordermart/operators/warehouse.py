@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.text import clean, collated
-from ordermart.operators.conform import accepted_rows, dimension_source_rows
+from ordermart.operators.conform import MISSING_KEY, clean_sql, with_reasons
 from ordermart.operators.keys import max_key, number_rows
 from ordermart.operators.staging import ARRIVAL, arrival_key
 from ordermart.schemas import FACT_COLUMNS, FACT_MUTABLE
@@ -34,9 +34,23 @@ def _now(now: dt.datetime) -> Column:
     return F.lit(now).cast(T.TimestampNTZType())
 
 
+def checked_rows(rows: DataFrame) -> DataFrame:
+    """Rows with cleaned, typed values and rejection reasons; rows already checked pass as they are.
+
+    A refresh checks its batch once and hands the result to every load, so the
+    cleaning and parsing expressions run once per row.
+    """
+    return rows if "reasons" in rows.columns else with_reasons(rows)
+
+
 def dimension_source(feed: DataFrame) -> DataFrame:
-    """Cleaned natural keys of the rows the dimension loads read, with their arrival."""
-    rows = dimension_source_rows(feed)
+    """Cleaned natural keys of the rows the dimension loads read, with their arrival.
+
+    Those are rows the fact load accepts, or rejects only for a missing key.
+    """
+    checked = checked_rows(feed)
+    rows = checked.where((F.size("reasons") == 0)
+                         | ((F.size("reasons") == 1) & (F.col("reasons")[0] == MISSING_KEY)))
     return rows.select(F.lower("customer_email").alias("customer_email"), "customer_name",
                        "customer_phone", "restaurant_name", "restaurant_city", "food_item",
                        "category", *ARRIVAL)
@@ -192,7 +206,7 @@ _FIXED_VALUES = ["customer_email", "restaurant_name", "restaurant_city", "food_i
 
 def order_news(feed: DataFrame) -> DataFrame:
     """Per accepted cleaned order id: values of its earliest row and the lifecycle values of its newest."""
-    rows = accepted_rows(feed).select(
+    rows = checked_rows(feed).where(F.size("reasons") == 0).select(
         F.col("t_order_id").alias("source_order_id"),
         F.lower("customer_email").alias("customer_email"),
         "restaurant_name", "restaurant_city", "food_item", "category",
@@ -208,7 +222,7 @@ def order_news(feed: DataFrame) -> DataFrame:
                  F.min(order).alias("first_arrival")))
 
 
-def _new_fact_rows(news: DataFrame, facts: DataFrame, customers: DataFrame, restaurants: DataFrame,
+def new_fact_rows(news: DataFrame, facts: DataFrame, customers: DataFrame, restaurants: DataFrame,
                    food_items: DataFrame, now: dt.datetime, lifecycle: str) -> DataFrame:
     """Fact rows for ids absent from ``facts``; lifecycle values from the ``first`` or ``last`` row."""
     fresh = news.join(facts.select("source_order_id"), "source_order_id", "left_anti")
@@ -229,10 +243,10 @@ def load_fact_orders(facts: DataFrame, feed: DataFrame, customers: DataFrame, re
 
     ``customers``, ``restaurants`` and ``food_items`` are the dimensions after their loads.
     """
-    return _new_fact_rows(order_news(feed), facts, customers, restaurants, food_items, now, "first")
+    return new_fact_rows(order_news(feed), facts, customers, restaurants, food_items, now, "first")
 
 
-def _apply_news(facts: DataFrame, news: DataFrame, now: dt.datetime, how: str) -> DataFrame:
+def apply_news(facts: DataFrame, news: DataFrame, now: dt.datetime, how: str) -> DataFrame:
     last = news.select("source_order_id", "last")
     joined = facts.select(*FACT_COLUMNS).join(last, "source_order_id", how)
     hit = F.col("last").isNotNull()
@@ -249,13 +263,251 @@ def _apply_news(facts: DataFrame, news: DataFrame, now: dt.datetime, how: str) -
 
 def merge_order_updates(facts: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
     """Known orders with accepted news: newest status, delivery date, driver and rating; all else kept."""
-    return _apply_news(facts, order_news(feed), now, "inner")
+    return apply_news(facts, order_news(feed), now, "inner")
 
 
 def merge_facts(facts: DataFrame, news: DataFrame, customers: DataFrame, restaurants: DataFrame,
                 food_items: DataFrame, now: dt.datetime) -> DataFrame:
     """The fact after one batch: every existing row (news applied) plus the batch's new orders."""
-    updated = _apply_news(facts, news, now, "left")
-    inserted = _new_fact_rows(news, facts, customers, restaurants, food_items, now, "last")
+    updated = apply_news(facts, news, now, "left")
+    inserted = new_fact_rows(news, facts, customers, restaurants, food_items, now, "last")
     return updated.unionByName(inserted)
 
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+# New surrogate keys are the old maximum plus the row number in natural-key
+# order, as number_rows assigns them; names compare through strip_accents(lower()).
+
+def _sql_parts():
+    from ordermart.operators.conform import REASONS_SQL
+    c = clean_sql
+    from ordermart.operators.conform import _int_sql, _key_sql, _money_sql, _ts_sql
+    now = "TIMESTAMP '2026-03-01 00:00:00'"
+    source = f"""checked AS (
+  SELECT *, {REASONS_SQL} AS reasons FROM order_feed
+), dsrc AS (
+  SELECT lower({c('customer_email')}) AS email, {c('customer_name')} AS name, {c('customer_phone')} AS phone,
+         {c('restaurant_name')} AS rname, {c('restaurant_city')} AS rcity, {c('food_item')} AS item,
+         {c('category')} AS cat, received_at, source_file, line_no
+  FROM checked WHERE len(reasons) = 0 OR reasons = ['missing_key']
+), acc AS (
+  SELECT {c('order_id')} AS id, lower({c('customer_email')}) AS email, {c('restaurant_name')} AS rname,
+         {c('restaurant_city')} AS rcity, {c('food_item')} AS item, {c('category')} AS cat,
+         {_key_sql(_ts_sql('order_date'))} AS order_date_key, {_int_sql('quantity')} AS quantity,
+         {_money_sql('unit_price')} AS unit_price, {_money_sql('total_amount')} AS total_amount,
+         {c('payment_method')} AS payment_method, {c('delivery_address')} AS delivery_address,
+         {c('order_status')} AS order_status, {_key_sql(_ts_sql('delivery_date'))} AS delivery_date_key,
+         {c('driver_name')} AS driver_name, {_int_sql('rating')} AS rating,
+         received_at, source_file, line_no
+  FROM checked WHERE len(reasons) = 0
+), newest_customer AS (
+  SELECT email, name, phone FROM (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn
+    FROM dsrc WHERE email IS NOT NULL AND name IS NOT NULL) t WHERE rn = 1
+), customers_after AS (
+  SELECT d.customer_key, coalesce(n.name, d.customer_name) AS customer_name, d.customer_email,
+         CASE WHEN n.email IS NOT NULL THEN n.phone ELSE d.customer_phone END AS customer_phone,
+         d.created_at,
+         CASE WHEN n.email IS NOT NULL THEN {now} ELSE d.updated_at END AS updated_at
+  FROM customer_dim d LEFT JOIN newest_customer n ON n.email = d.customer_email
+  UNION ALL
+  SELECT (SELECT coalesce(max(customer_key), 0) FROM customer_dim) + row_number() OVER (ORDER BY n.email),
+         n.name, n.email, n.phone, {now}, {now}
+  FROM newest_customer n WHERE n.email NOT IN (SELECT customer_email FROM customer_dim)
+), first_restaurant AS (
+  SELECT rname, rcity FROM (
+    SELECT *, row_number() OVER (PARTITION BY lower(strip_accents(rname)), lower(strip_accents(rcity))
+                                 ORDER BY received_at, source_file, line_no) AS rn
+    FROM dsrc WHERE rname IS NOT NULL AND rcity IS NOT NULL) t WHERE rn = 1
+), restaurants_after AS (
+  SELECT d.restaurant_key, d.restaurant_name, d.restaurant_city, d.created_at,
+         CASE WHEN EXISTS (SELECT 1 FROM first_restaurant f
+                           WHERE lower(strip_accents(f.rname)) = lower(strip_accents(d.restaurant_name))
+                             AND lower(strip_accents(f.rcity)) = lower(strip_accents(d.restaurant_city)))
+              THEN {now} ELSE d.updated_at END AS updated_at
+  FROM restaurant_dim d
+  UNION ALL
+  SELECT (SELECT coalesce(max(restaurant_key), 0) FROM restaurant_dim) + row_number() OVER (ORDER BY f.rname, f.rcity),
+         f.rname, f.rcity, {now}, {now}
+  FROM first_restaurant f
+  WHERE NOT EXISTS (SELECT 1 FROM restaurant_dim d
+                    WHERE lower(strip_accents(f.rname)) = lower(strip_accents(d.restaurant_name))
+                      AND lower(strip_accents(f.rcity)) = lower(strip_accents(d.restaurant_city)))
+), first_item AS (
+  SELECT item, cat FROM (
+    SELECT *, row_number() OVER (PARTITION BY lower(strip_accents(item)), lower(strip_accents(cat))
+                                 ORDER BY received_at, source_file, line_no) AS rn
+    FROM dsrc WHERE item IS NOT NULL AND cat IS NOT NULL) t WHERE rn = 1
+), items_after AS (
+  SELECT food_item_key, food_item, category, created_at FROM food_item_dim
+  UNION ALL
+  SELECT (SELECT coalesce(max(food_item_key), 0) FROM food_item_dim) + row_number() OVER (ORDER BY f.item, f.cat),
+         f.item, f.cat, {now}
+  FROM first_item f
+  WHERE NOT EXISTS (SELECT 1 FROM food_item_dim d
+                    WHERE lower(strip_accents(f.item)) = lower(strip_accents(d.food_item))
+                      AND lower(strip_accents(f.cat)) = lower(strip_accents(d.category)))
+)"""
+    return source, now
+
+
+def _lookup_sql(pairs: str, dim: str, name: str, group: str, key: str, left: tuple[str, str]) -> str:
+    a, b = left
+    return f"""SELECT {a}, {b}, {key} FROM (
+    SELECT p.{a}, p.{b}, d.{key},
+           row_number() OVER (PARTITION BY p.{a}, p.{b}
+                              ORDER BY (d.{name} = p.{a} AND d.{group} = p.{b}) DESC, d.{key}) AS rn
+    FROM (SELECT DISTINCT {a}, {b} FROM {pairs}) p
+    JOIN {dim} d ON lower(strip_accents(d.{name})) = lower(strip_accents(p.{a}))
+               AND lower(strip_accents(d.{group})) = lower(strip_accents(p.{b}))) t WHERE rn = 1"""
+
+
+_SOURCE_SQL, _NOW_SQL = _sql_parts()
+_c = clean_sql
+
+ASSIGN_KEYS_SQL = f"""
+WITH {_SOURCE_SQL}
+SELECT email AS customer_email,
+       (SELECT coalesce(max(customer_key), 0) FROM customer_dim) + row_number() OVER (ORDER BY email) AS customer_key
+FROM (SELECT DISTINCT email FROM dsrc WHERE email IS NOT NULL) e
+WHERE email NOT IN (SELECT customer_email FROM customer_dim)
+"""
+
+LOAD_DIM_CUSTOMERS_SQL = f"WITH {_SOURCE_SQL}\nSELECT * FROM customers_after"
+
+CUSTOMER_UPDATES_SQL = f"""
+WITH {_SOURCE_SQL}
+SELECT d.customer_key, d.customer_email, d.customer_name AS old_name, n.name AS new_name,
+       d.customer_phone AS old_phone, n.phone AS new_phone
+FROM customer_dim d JOIN newest_customer n ON n.email = d.customer_email
+WHERE d.customer_name IS DISTINCT FROM n.name OR d.customer_phone IS DISTINCT FROM n.phone
+"""
+
+LOAD_DIM_RESTAURANTS_SQL = f"WITH {_SOURCE_SQL}\nSELECT * FROM restaurants_after"
+
+LOAD_DIM_FOOD_ITEMS_SQL = f"WITH {_SOURCE_SQL}\nSELECT * FROM items_after"
+
+RESOLVE_KEYS_SQL = f"""
+WITH {_SOURCE_SQL}, rows AS (
+  SELECT source_file, line_no, received_at, lower({_c('customer_email')}) AS email,
+         {_c('restaurant_name')} AS rname, {_c('restaurant_city')} AS rcity,
+         {_c('food_item')} AS item, {_c('category')} AS cat
+  FROM order_feed
+), rk AS ({_lookup_sql('rows', 'restaurant_dim', 'restaurant_name', 'restaurant_city', 'restaurant_key', ('rname', 'rcity'))}
+), ik AS ({_lookup_sql('rows', 'food_item_dim', 'food_item', 'category', 'food_item_key', ('item', 'cat'))})
+SELECT r.source_file, r.line_no, r.received_at, c.customer_key, rk.restaurant_key, ik.food_item_key
+FROM rows r
+JOIN customer_dim c ON c.customer_email = r.email
+JOIN rk ON rk.rname = r.rname AND rk.rcity = r.rcity
+JOIN ik ON ik.item = r.item AND ik.cat = r.cat
+"""
+
+MERGE_ORDER_UPDATES_SQL = f"""
+WITH {_SOURCE_SQL}, last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn
+    FROM acc) t WHERE rn = 1
+)
+SELECT f.order_key, f.source_order_id, f.customer_key, f.restaurant_key, f.food_item_key, f.order_date_key,
+       l.delivery_date_key, f.quantity, f.unit_price, f.total_amount, l.order_status, f.payment_method,
+       f.delivery_address, l.driver_name, l.rating, {_NOW_SQL} AS load_timestamp
+FROM order_facts f JOIN last l ON l.id = f.source_order_id
+"""
+
+
+def _new_facts_sql(lifecycle: str) -> str:
+    return f"""firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, source_file, line_no) AS rn
+    FROM acc) t WHERE rn = 1 AND id NOT IN (SELECT source_order_id FROM order_facts)
+), lasts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn
+    FROM acc) t WHERE rn = 1
+), rk AS ({_lookup_sql('firsts', 'restaurants_after', 'restaurant_name', 'restaurant_city', 'restaurant_key', ('rname', 'rcity'))}
+), ik AS ({_lookup_sql('firsts', 'items_after', 'food_item', 'category', 'food_item_key', ('item', 'cat'))}
+), new_facts AS (
+  SELECT (SELECT coalesce(max(order_key), 0) FROM order_facts)
+           + row_number() OVER (ORDER BY f.received_at, f.source_file, f.line_no, f.id) AS order_key,
+         f.id AS source_order_id, c.customer_key, rk.restaurant_key, ik.food_item_key, f.order_date_key,
+         {lifecycle}.delivery_date_key, f.quantity, f.unit_price, f.total_amount, {lifecycle}.order_status,
+         f.payment_method, f.delivery_address, {lifecycle}.driver_name, {lifecycle}.rating,
+         {_NOW_SQL} AS load_timestamp
+  FROM firsts f JOIN lasts l ON l.id = f.id
+  JOIN customers_after c ON c.customer_email = f.email
+  JOIN rk ON rk.rname = f.rname AND rk.rcity = f.rcity
+  JOIN ik ON ik.item = f.item AND ik.cat = f.cat
+)"""
+
+
+LOAD_FACT_ORDERS_SQL = f"WITH {_SOURCE_SQL}, {_new_facts_sql('f')}\nSELECT * FROM new_facts"
+
+REFRESH_WAREHOUSE_SQL = f"""
+WITH {_SOURCE_SQL}, {_new_facts_sql('l')}, updated AS (
+  SELECT f.order_key, f.source_order_id, f.customer_key, f.restaurant_key, f.food_item_key, f.order_date_key,
+         CASE WHEN l.id IS NOT NULL THEN l.delivery_date_key ELSE f.delivery_date_key END AS delivery_date_key,
+         f.quantity, f.unit_price, f.total_amount,
+         CASE WHEN l.id IS NOT NULL THEN l.order_status ELSE f.order_status END AS order_status,
+         f.payment_method, f.delivery_address,
+         CASE WHEN l.id IS NOT NULL THEN l.driver_name ELSE f.driver_name END AS driver_name,
+         CASE WHEN l.id IS NOT NULL THEN l.rating ELSE f.rating END AS rating,
+         CASE WHEN l.id IS NOT NULL THEN {_NOW_SQL} ELSE f.load_timestamp END AS load_timestamp
+  FROM order_facts f LEFT JOIN lasts l ON l.id = f.source_order_id
+)
+SELECT * FROM updated UNION ALL SELECT * FROM new_facts
+"""
+
+
+def delivery_report(feed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per delivery (source_file, received_at), in one pass: rows, rejected rows, and the orders a
+    refresh of each delivery in arrival order would insert or update.
+
+    An accepted id is inserted by the first delivery that carries it, unless the
+    fact already holds it; every later delivery carrying it updates it.  The
+    first delivery per id is a window partitioned by id, so no step gathers
+    more than one order's deliveries.
+    """
+    checked = checked_rows(feed)
+    per_delivery = (checked.groupBy("source_file", "received_at")
+                    .agg(F.count(F.lit(1)).alias("row_count"),
+                         F.count_if(F.size("reasons") > 0).alias("rows_rejected")))
+    carried = (checked.where(F.size("reasons") == 0)
+               .select(F.col("t_order_id").alias("source_order_id"), "received_at", "source_file")
+               .distinct())
+    first = F.min(F.struct("received_at", "source_file")).over(Window.partitionBy("source_order_id"))
+    known = facts.select("source_order_id").distinct().withColumn("_known", F.lit(True))
+    marked = (carried.withColumn("_first", first)
+              .join(known, "source_order_id", "left")
+              .withColumn("_inserts", F.col("_known").isNull()
+                          & (F.col("_first") == F.struct("received_at", "source_file"))))
+    orders = (marked.groupBy("source_file", "received_at")
+              .agg(F.count_if("_inserts").alias("orders_inserted"),
+                   F.count_if(~F.col("_inserts")).alias("orders_updated")))
+    return (per_delivery.join(orders, ["source_file", "received_at"], "left")
+            .select("source_file", "received_at", "row_count", "rows_rejected",
+                    F.coalesce("orders_inserted", F.lit(0)).alias("orders_inserted"),
+                    F.coalesce("orders_updated", F.lit(0)).alias("orders_updated"))
+            .orderBy("received_at", "source_file"))
+
+
+DELIVERY_REPORT_SQL = f"""
+WITH {_SOURCE_SQL}, per_delivery AS (
+  SELECT source_file, received_at, count(*) AS row_count,
+         count(*) FILTER (WHERE len(reasons) > 0) AS rows_rejected
+  FROM checked GROUP BY source_file, received_at
+), carried AS (
+  SELECT DISTINCT id, received_at, source_file FROM acc
+), marked AS (
+  SELECT c.*, (c.id NOT IN (SELECT source_order_id FROM order_facts)
+               AND (c.received_at, c.source_file) = first_value((c.received_at, c.source_file))
+                   OVER (PARTITION BY c.id ORDER BY c.received_at, c.source_file)) AS inserts
+  FROM carried c
+)
+SELECT d.source_file, d.received_at, d.row_count, d.rows_rejected,
+       coalesce(count(*) FILTER (WHERE m.inserts), 0) AS orders_inserted,
+       coalesce(count(*) FILTER (WHERE NOT m.inserts), 0) AS orders_updated
+FROM per_delivery d LEFT JOIN marked m ON m.source_file = d.source_file AND m.received_at = d.received_at
+GROUP BY d.source_file, d.received_at, d.row_count, d.rows_rejected
+ORDER BY d.received_at, d.source_file
+"""

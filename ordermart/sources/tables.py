@@ -33,12 +33,26 @@ def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores over all of them.
+
+    Cleaning and typing order rows is CPU-bound; a feed stored as one large row
+    group would otherwise be conformed by a single task.  Inputs that already
+    arrive in enough splits are returned unchanged, so large feeds pay no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, S.FEED)
+    return spread(read_table(spark, folder, S.FEED))
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, S.FEED_FILES)
+    return spread(read_table(spark, folder, S.FEED_FILES))
 
 
 def read_job_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ordermart import jobs
-from ordermart.operators import conform, dashboard, measures, quality, reports
+from ordermart.operators import conform, dashboard, measures, quality, reports, staging, warehouse
 from tests.oracle import assert_matches
 
 CASES = {
@@ -51,6 +51,17 @@ CASES = {
     "dq_row_count": (jobs.dq_row_count, quality.DQ_ROW_COUNT_SQL, False),
     "dq_constraints": (jobs.dq_constraints, quality.DQ_CONSTRAINTS_SQL, False),
     "dq_foreign_keys": (jobs.dq_foreign_keys, quality.DQ_FOREIGN_KEYS_SQL, False),
+    "pending_orders": (jobs.pending_orders, staging.PENDING_ORDERS_SQL, False),
+    "pending_count": (jobs.pending_count, staging.PENDING_COUNT_SQL, False),
+    "mark_processed": (jobs.mark_processed, staging.MARK_PROCESSED_SQL, False),
+    "assign_keys": (jobs.assign_keys, warehouse.ASSIGN_KEYS_SQL, False),
+    "load_dim_customers": (jobs.load_dim_customers, warehouse.LOAD_DIM_CUSTOMERS_SQL, False),
+    "customer_updates": (jobs.customer_updates, warehouse.CUSTOMER_UPDATES_SQL, False),
+    "load_dim_restaurants": (jobs.load_dim_restaurants, warehouse.LOAD_DIM_RESTAURANTS_SQL, False),
+    "load_dim_food_items": (jobs.load_dim_food_items, warehouse.LOAD_DIM_FOOD_ITEMS_SQL, False),
+    "resolve_keys": (jobs.resolve_keys, warehouse.RESOLVE_KEYS_SQL, False),
+    "merge_order_updates": (jobs.merge_order_updates, warehouse.MERGE_ORDER_UPDATES_SQL, False),
+    "load_fact_orders": (jobs.load_fact_orders, warehouse.LOAD_FACT_ORDERS_SQL, False),
 }
 CASES.update({f"dq_{rule}": (getattr(jobs, f"dq_{rule}"), sql, False)
               for rule, sql in quality.DQ_RULE_SQL.items()})
