@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart import schemas as S
+from ordermart.session import path_exists
 
 EVENTS = T.StructType(S.JOB_LOG.fields + [T.StructField("event_no", T.IntegerType(), False)])
 LOG_COLUMNS = [f.name for f in S.JOB_LOG.fields]
@@ -55,6 +56,13 @@ FROM job_log ORDER BY job_id DESC
 """
 
 
+# Folding the events of a log gives the log back.
+LOG_JOB_RUNS_SQL = """
+SELECT job_id, job_name, status, rows_processed, start_time, end_time, error_message, source_file
+FROM job_log
+"""
+
+
 @dataclass
 class JobLog:
     """An append-only job log kept as Parquet event files under ``path``."""
@@ -63,12 +71,9 @@ class JobLog:
     path: str
 
     def events(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(EVENTS).parquet(self.path)
-        except Exception as err:  # no job has been logged yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], EVENTS)
-            raise
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], EVENTS)
+        return self.spark.read.schema(EVENTS).parquet(self.path)
 
     def state(self) -> DataFrame:
         return fold_events(self.events())

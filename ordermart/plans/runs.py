@@ -78,12 +78,9 @@ def csv_to_warehouse(store: WarehouseStore, files: DataFrame, now: dt.datetime,
 
 
 def _next_batch_id(store: WarehouseStore) -> int:
-    try:
-        top = store.read_staging().agg(F.max("batch_id")).first()[0]
-    except Exception as err:  # nothing staged yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return 1
-        raise
+    if not store.has_staging():
+        return 1
+    top = store.read_staging().agg(F.max("batch_id")).first()[0]
     return (top or 0) + 1
 
 

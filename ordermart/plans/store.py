@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart import schemas as S
+from ordermart.session import path_exists
 from ordermart.sources.tables import Warehouse
 
 LEDGER = T.StructType([
@@ -64,12 +65,9 @@ class WarehouseStore:
     # The ledger ------------------------------------------------------------------
 
     def ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LEDGER).parquet(self.path("ledger"))
-        except Exception as err:  # a store without commits has no ledger folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], LEDGER)
-            raise
+        if not path_exists(self.spark, self.path("ledger")):
+            return self.spark.createDataFrame([], LEDGER)
+        return self.spark.read.schema(LEDGER).parquet(self.path("ledger"))
 
     def _entries(self) -> list:
         """The ledger rows: metadata, one per committed run and table month (read once per commit)."""
@@ -157,6 +155,9 @@ class WarehouseStore:
         observed.write.mode("overwrite").parquet(self.path("staging", f"batch_id={batch_id}"))
         return int(seen.get["rows"])
 
+    def has_staging(self) -> bool:
+        return path_exists(self.spark, self.path("staging"))
+
     def read_staging(self, batch_ids: list[int] | None = None) -> DataFrame:
         base = self.path("staging")
         reader = self.spark.read.option("basePath", base).schema(S.STAGING)
