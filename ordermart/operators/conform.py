@@ -86,8 +86,8 @@ def rejection_reasons(cleaned: dict[str, Column], typed: dict[str, Column]) -> C
     lo, hi = F.lit(CALENDAR_START), F.lit(CALENDAR_END)
 
     def bad_date(text: str, ts: str) -> Column:
-        day = F.to_date(typed[ts])
-        return cleaned[text].isNotNull() & (typed[ts].isNull() | (day < lo) | (day > hi))
+        in_calendar = F.to_date(typed[ts]).between(lo, hi)
+        return cleaned[text].isNotNull() & ~F.coalesce(in_calendar, F.lit(False))
 
     checks = [
         (MISSING_KEY, blank("order_id", "customer_email", "restaurant_name", "food_item")),
@@ -100,34 +100,47 @@ def rejection_reasons(cleaned: dict[str, Column], typed: dict[str, Column]) -> C
 
 
 def with_reasons(feed: DataFrame) -> DataFrame:
-    """The feed with cleaned order values, typed values (prefixed ``t_``) and ``reasons``."""
+    """The feed with cleaned order values, typed values (prefixed ``t_``) and ``reasons``.
+
+    The projection also carries a row id.  Being non-deterministic, it keeps
+    Catalyst from pushing later filters on ``reasons`` below the projection,
+    where the filter would inline and re-run every parsing expression; this
+    way each value is cleaned and parsed once per row.
+    """
     cleaned = {c: clean(c) for c in ORDER_COLUMNS}
     typed = typed_columns(cleaned)
     staged = feed.select(*[v.alias(k) for k, v in cleaned.items()],
                          *[v.alias(f"t_{k}") for k, v in typed.items()],
-                         *[c for c in feed.columns if c not in ORDER_COLUMNS])
+                         *[c for c in feed.columns if c not in ORDER_COLUMNS],
+                         F.monotonically_increasing_id().alias("_row"))
     reasons = rejection_reasons({c: F.col(c) for c in ORDER_COLUMNS},
                                 {k: F.col(f"t_{k}") for k in typed})
     return staged.withColumn("reasons", reasons)
 
 
-def split_rejects(feed: DataFrame) -> DataFrame:
-    """Every row with ``accepted`` and the list of reasons the fact load rejects it for."""
-    checked = with_reasons(feed)
-    return checked.select(*LINEAGE_COLUMNS, "order_id",
-                          (F.size("reasons") == 0).alias("accepted"), "reasons")
+def where_checked(checked: DataFrame, condition: Column) -> DataFrame:
+    """Filter checked rows on their reasons, keeping the filter above the parsing projection.
 
+    Referencing the row id (never negative) keeps the non-deterministic projection
+    in place, so the filter reads the parsed values instead of re-deriving them.
+    """
+    return checked.where(condition & (F.col("_row") >= 0))
 
-def accepted_rows(feed: DataFrame) -> DataFrame:
-    """Rows the fact load accepts, with cleaned and typed values."""
-    return with_reasons(feed).where(F.size("reasons") == 0)
 
+def is_accepted() -> Column:
+    return F.size("reasons") == 0
 
-def dimension_source_rows(feed: DataFrame) -> DataFrame:
-    """Rows the dimension loads read: accepted, or rejected only for a missing key."""
+
+def is_dimension_source() -> Column:
+    """Accepted, or rejected only for a missing key: the rows the dimension loads read."""
+    return is_accepted() | ((F.size("reasons") == 1) & (F.col("reasons")[0] == MISSING_KEY))
+
+
+def split_rejects(feed: DataFrame) -> DataFrame:
+    """Every row with ``accepted`` and the list of reasons the fact load rejects it for."""
     checked = with_reasons(feed)
-    return checked.where((F.size("reasons") == 0)
-                         | ((F.size("reasons") == 1) & (F.col("reasons")[0] == MISSING_KEY)))
+    return checked.select(*LINEAGE_COLUMNS, "order_id",
+                          (F.size("reasons") == 0).alias("accepted"), "reasons")
 
 
 def reject_counts(feed: DataFrame) -> DataFrame:

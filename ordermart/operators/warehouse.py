@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.text import clean, collated
-from ordermart.operators.conform import MISSING_KEY, clean_sql, with_reasons
+from ordermart.operators.conform import (
+    clean_sql, is_accepted, is_dimension_source, where_checked, with_reasons,
+)
 from ordermart.operators.keys import max_key, number_rows
 from ordermart.operators.staging import ARRIVAL, arrival_key
 from ordermart.schemas import FACT_COLUMNS, FACT_MUTABLE
@@ -48,9 +50,7 @@ def dimension_source(feed: DataFrame) -> DataFrame:
 
     Those are rows the fact load accepts, or rejects only for a missing key.
     """
-    checked = checked_rows(feed)
-    rows = checked.where((F.size("reasons") == 0)
-                         | ((F.size("reasons") == 1) & (F.col("reasons")[0] == MISSING_KEY)))
+    rows = where_checked(checked_rows(feed), is_dimension_source())
     return rows.select(F.lower("customer_email").alias("customer_email"), "customer_name",
                        "customer_phone", "restaurant_name", "restaurant_city", "food_item",
                        "category", *ARRIVAL)
@@ -206,7 +206,7 @@ _FIXED_VALUES = ["customer_email", "restaurant_name", "restaurant_city", "food_i
 
 def order_news(feed: DataFrame) -> DataFrame:
     """Per accepted cleaned order id: values of its earliest row and the lifecycle values of its newest."""
-    rows = checked_rows(feed).where(F.size("reasons") == 0).select(
+    rows = where_checked(checked_rows(feed), is_accepted()).select(
         F.col("t_order_id").alias("source_order_id"),
         F.lower("customer_email").alias("customer_email"),
         "restaurant_name", "restaurant_city", "food_item", "category",
@@ -472,7 +472,7 @@ def delivery_report(feed: DataFrame, facts: DataFrame) -> DataFrame:
     per_delivery = (checked.groupBy("source_file", "received_at")
                     .agg(F.count(F.lit(1)).alias("row_count"),
                          F.count_if(F.size("reasons") > 0).alias("rows_rejected")))
-    carried = (checked.where(F.size("reasons") == 0)
+    carried = (where_checked(checked, is_accepted())
                .select(F.col("t_order_id").alias("source_order_id"), "received_at", "source_file")
                .distinct())
     first = F.min(F.struct("received_at", "source_file")).over(Window.partitionBy("source_order_id"))
