@@ -104,21 +104,16 @@ def id_unique_totals(feed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
               .where(F.col("order_id").isNotNull())
               .groupBy(*keys, "order_id").agg(F.count(F.lit(1)).alias("n")))
     totals = per_id.groupBy(*keys).agg(
-        F.sum("n").alias("id_unique_checked"),
-        F.sum(F.when(F.col("n") >= 2, F.col("n")).otherwise(0)).alias("id_unique_violations"))
+        F.coalesce(F.sum("n"), F.lit(0)).alias("id_unique_checked"),
+        F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n")).otherwise(0)), F.lit(0))
+        .alias("id_unique_violations"))
     return _rule_rows(totals, keys, ["id_unique"])
 
 
 def dq_report(feed: DataFrame, minimum: int = MIN_ROWS) -> DataFrame:
     """The whole feed suite: thirteen rules with checked, violations and passed."""
-    rows = row_rule_totals(feed, minimum=minimum)
-    unique = id_unique_totals(feed)
-    # A feed without ids still reports the uniqueness rule, as checked 0.
-    empty_unique = (feed.sparkSession.range(1)
-                    .select(F.lit("id_unique").alias("rule"), F.lit(0).cast("long").alias("checked"),
-                            F.lit(0).cast("long").alias("violations"), F.lit(True).alias("passed")))
-    unique = unique.unionByName(empty_unique.join(unique.select("rule"), "rule", "left_anti"))
-    return rows.unionByName(unique)
+    # Both aggregates are keyless, so each yields its rows even for an empty feed.
+    return row_rule_totals(feed, minimum=minimum).unionByName(id_unique_totals(feed))
 
 
 def dq_report_by_delivery(feed: DataFrame, minimum: int = MIN_ROWS) -> DataFrame:
