@@ -21,10 +21,13 @@ def number_rows(rows: DataFrame, order_by: list[str | Column], start: Column | i
 
     Rows are range-partitioned on the order and numbered within each
     partition; a per-partition count (one row per partition) turns into
-    offsets.  The numbered rows are checkpointed first, so counts and rows come
-    from one materialisation even if a task is re-run.
+    offsets.  The new members are materialised once up front, so sampling the
+    range bounds does not recompute their lineage, and the numbered rows are
+    checkpointed, so counts and rows come from one materialisation even if a
+    task is re-run.
     """
-    ranged = (rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    members = rows.checkpoint(eager=True)
+    ranged = (members.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_part").cast(T.LongType()), _ROW_BITS)))

@@ -114,30 +114,41 @@ def deliveries(feed: DataFrame) -> DataFrame:
     return feed.groupBy("source_file", "received_at").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def mark_processed(feed: DataFrame, job_log: DataFrame) -> DataFrame:
-    """Each delivery with the earliest successful refresh that started at or after its arrival.
-
-    An as-of lookup over a timeline of deliveries and refresh starts: both are
-    per-file or per-run rows, never order rows.  Walking the timeline backwards,
-    each delivery takes the nearest refresh at or after it; at equal times the
-    refresh sorts after the delivery so that it counts, and among refreshes
-    starting together the smallest job id comes first.
+def first_run_at_or_after(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each delivery, the earliest run starting at or after its arrival (ties: smallest job id).
+
+    Both sides are bucketed by day.  A delivery first looks among the runs of
+    its own day (an equi-join on the day with a time condition inside it);
+    failing that it takes the first run of the next day that has runs, found
+    on day-level rows only, so no step orders all deliveries or all runs in
+    one task.
     """
-    files = deliveries(feed)
-    runs = successful_refreshes(job_log).select(F.col("start_time").alias("t"), "job_id")
-    timeline = (files.select(F.col("received_at").alias("t"), F.lit(0).alias("kind"),
-                             F.lit(None).cast(T.LongType()).alias("job_id"),
-                             "source_file", "received_at", "row_count")
-                .unionByName(runs.select("t", F.lit(1).alias("kind"), "job_id",
-                                         F.lit(None).cast(T.StringType()).alias("source_file"),
-                                         F.lit(None).cast(T.TimestampNTZType()).alias("received_at"),
-                                         F.lit(None).cast(T.LongType()).alias("row_count"))))
-    ahead = (Window.orderBy("t", "kind", "job_id", "source_file")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    return (timeline.withColumn("processed_by_job_id", F.first("job_id", ignorenulls=True).over(ahead))
-            .where(F.col("kind") == 0)
-            .select("source_file", "received_at", "row_count", "processed_by_job_id",
-                    F.col("processed_by_job_id").isNotNull().cast(T.IntegerType()).alias("is_processed")))
+    run = F.struct(F.col("start_time"), F.col("job_id"))
+    by_day = runs.select(F.to_date("start_time").alias("day"), run.alias("run"))
+    keyed = files.withColumn("day", F.to_date("received_at"))
+    same_day = (keyed.join(by_day, "day")
+                .where(F.col("run.start_time") >= F.col("received_at"))
+                .groupBy("source_file", "received_at").agg(F.min("run").alias("same_day")))
+    first_of_day = by_day.groupBy("day").agg(F.min("run").alias("first"))
+    days = (keyed.select("day").distinct().select("day", F.lit(1).alias("kind"),
+                                                  F.lit(None).alias("first"))
+            .unionByName(first_of_day.select("day", F.lit(0).alias("kind"), "first")))
+    # Day-level rows only: at most one per calendar day on each side.
+    later = Window.orderBy("day", "kind").rowsBetween(1, Window.unboundedFollowing)
+    next_day = (days.withColumn("next", F.first("first", ignorenulls=True).over(later))
+                .where(F.col("kind") == 1).select("day", "next"))
+    return (keyed.join(same_day, ["source_file", "received_at"], "left")
+            .join(next_day, "day", "left")
+            .withColumn("run", F.coalesce("same_day", "next"))
+            .drop("day", "same_day", "next"))
+
+
+def mark_processed(feed: DataFrame, job_log: DataFrame) -> DataFrame:
+    """Each delivery with the earliest successful refresh that started at or after its arrival."""
+    matched = first_run_at_or_after(deliveries(feed), successful_refreshes(job_log))
+    job = F.col("run.job_id")
+    return matched.select("source_file", "received_at", "row_count", job.alias("processed_by_job_id"),
+                          job.isNotNull().cast(T.IntegerType()).alias("is_processed"))
 
 
 MARK_PROCESSED_SQL = """
