@@ -472,3 +472,13 @@ def log_job_runs(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def job_history(spark: SparkSession, folder: str) -> DataFrame:
     return audit.job_history(read_job_log(spark, folder))
+
+
+@job
+def warehouse_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """NOT NULL, unique-key, range and value-set checks of the warehouse tables and the job log."""
+    wh = read_warehouse(spark, folder)
+    tables = {schemas.CUSTOMERS: wh.customers, schemas.RESTAURANTS: wh.restaurants,
+              schemas.FOOD_ITEMS: wh.food_items, schemas.FACTS: wh.facts,
+              schemas.JOBS: read_job_log(spark, folder)}
+    return quality.warehouse_constraints(tables)

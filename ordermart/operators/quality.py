@@ -286,3 +286,85 @@ DQ_REPORT_SQL = "\nUNION ALL\n".join(
               coalesce(sum(n) FILTER (WHERE n >= 2), 0) = 0
            FROM (SELECT count(*) AS n FROM (SELECT {clean_sql('order_id')} AS id FROM order_feed) t
                  WHERE id IS NOT NULL GROUP BY id) u"""])
+
+
+# Table constraints of the warehouse ------------------------------------------------
+# Per table: columns that must not be NULL, keys that must be unique, integer
+# ranges of the stored types, and allowed value sets.
+TABLE_CONSTRAINTS = {
+    "customer_dim": {"not_null": ["customer_key", "customer_name", "customer_email"],
+                     "unique": [["customer_key"], ["customer_email"]]},
+    "restaurant_dim": {"not_null": ["restaurant_key", "restaurant_name", "restaurant_city"],
+                       "unique": [["restaurant_key"], ["restaurant_name", "restaurant_city"]]},
+    "food_item_dim": {"not_null": ["food_item_key", "food_item", "category"],
+                      "unique": [["food_item_key"], ["food_item", "category"]]},
+    "order_facts": {"not_null": ["order_key", "source_order_id", "customer_key", "restaurant_key",
+                                 "food_item_key", "quantity", "unit_price", "total_amount", "order_status"],
+                    "unique": [["order_key"], ["source_order_id"]],
+                    "ranges": {"quantity": (-32768, 32767), "rating": (-128, 127)}},
+    "job_log": {"not_null": ["job_id", "job_name", "status", "start_time"],
+                "unique": [["job_id"]],
+                "allowed": {"status": ["STARTED", "SUCCESS", "FAILED"]}},
+}
+
+
+def table_constraints(name: str, table: DataFrame, spec: dict) -> DataFrame:
+    """One row per constraint of a table: checked rows, violating rows, passed.
+
+    NULL, range and value-set checks share one aggregation pass; each unique
+    key is one grouped count whose partial aggregation runs before the shuffle.
+    """
+    checks = []
+    for c in spec.get("not_null", []):
+        checks.append((f"not_null:{c}", F.lit(True), F.col(c).isNull()))
+    for c, (lo, hi) in spec.get("ranges", {}).items():
+        checks.append((f"range:{c}", F.col(c).isNotNull(), ~F.col(c).between(lo, hi)))
+    for c, allowed in spec.get("allowed", {}).items():
+        checks.append((f"allowed:{c}", F.col(c).isNotNull(), ~F.col(c).isin(allowed)))
+    aggs = []
+    for label, applies, violated in checks:
+        aggs += [F.count_if(applies).alias(f"{label}_checked"),
+                 F.count_if(applies & violated).alias(f"{label}_violations")]
+    rows = _rule_rows(table.agg(*aggs), [], [label for label, _, _ in checks])
+    for key in spec.get("unique", []):
+        label = "unique:" + "+".join(key)
+        per_key = table.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        totals = per_key.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias(f"{label}_checked"),
+            F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).alias(f"{label}_violations"))
+        rows = rows.unionByName(_rule_rows(totals, [], [label]))
+    return rows.select(F.lit(name).alias("table_name"), F.col("rule").alias("check"),
+                       "checked", "violations", "passed")
+
+
+def warehouse_constraints(tables: dict[str, DataFrame]) -> DataFrame:
+    out = None
+    for name, spec in TABLE_CONSTRAINTS.items():
+        part = table_constraints(name, tables[name], spec)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _constraints_sql() -> str:
+    parts = []
+    for name, spec in TABLE_CONSTRAINTS.items():
+        for c in spec.get("not_null", []):
+            parts.append(f"SELECT '{name}' AS table_name, 'not_null:{c}' AS check_name, count(*) AS checked, "
+                         f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {name}")
+        for c, (lo, hi) in spec.get("ranges", {}).items():
+            parts.append(f"SELECT '{name}', 'range:{c}', count({c}), "
+                         f"count(*) FILTER (WHERE {c} NOT BETWEEN {lo} AND {hi}) FROM {name}")
+        for c, allowed in spec.get("allowed", {}).items():
+            values = ", ".join(f"'{v}'" for v in allowed)
+            parts.append(f"SELECT '{name}', 'allowed:{c}', count({c}), "
+                         f"count(*) FILTER (WHERE {c} NOT IN ({values})) FROM {name}")
+        for key in spec.get("unique", []):
+            cols = ", ".join(key)
+            parts.append(f"SELECT '{name}', 'unique:{'+'.join(key)}', coalesce(sum(n), 0), "
+                         f"coalesce(sum(n) FILTER (WHERE n >= 2), 0) "
+                         f"FROM (SELECT count(*) AS n FROM {name} GROUP BY {cols}) t")
+    return ("SELECT table_name, check_name AS \"check\", checked, violations, violations = 0 AS passed "
+            "FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) c")
+
+
+WAREHOUSE_CONSTRAINTS_SQL = _constraints_sql()

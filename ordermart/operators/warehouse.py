@@ -223,9 +223,13 @@ def order_news(feed: DataFrame) -> DataFrame:
 
 
 def new_fact_rows(news: DataFrame, facts: DataFrame, customers: DataFrame, restaurants: DataFrame,
-                   food_items: DataFrame, now: dt.datetime, lifecycle: str) -> DataFrame:
-    """Fact rows for ids absent from ``facts``; lifecycle values from the ``first`` or ``last`` row."""
-    fresh = news.join(facts.select("source_order_id"), "source_order_id", "left_anti")
+                  food_items: DataFrame, now: dt.datetime, lifecycle: str,
+                  known_new: bool = False) -> DataFrame:
+    """Fact rows for ids absent from ``facts``; lifecycle values from the ``first`` or ``last`` row.
+
+    ``known_new`` says the news already holds only ids the fact lacks.
+    """
+    fresh = news if known_new else news.join(facts.select("source_order_id"), "source_order_id", "left_anti")
     flat = fresh.select("source_order_id", "first_arrival",
                         *[F.col(f"first.{c}").alias(c) for c in _FIXED_VALUES],
                         *[F.col(f"{lifecycle}.{c}").alias(c) for c in FACT_MUTABLE])

@@ -62,6 +62,9 @@ CASES = {
     "resolve_keys": (jobs.resolve_keys, warehouse.RESOLVE_KEYS_SQL, False),
     "merge_order_updates": (jobs.merge_order_updates, warehouse.MERGE_ORDER_UPDATES_SQL, False),
     "load_fact_orders": (jobs.load_fact_orders, warehouse.LOAD_FACT_ORDERS_SQL, False),
+    "warehouse_constraints": (jobs.warehouse_constraints, quality.WAREHOUSE_CONSTRAINTS_SQL, False),
+    "incremental_load_by_file": (jobs.incremental_load_by_file, warehouse.DELIVERY_REPORT_SQL, True),
+    "refresh_warehouse": (jobs.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL, False),
 }
 CASES.update({f"dq_{rule}": (getattr(jobs, f"dq_{rule}"), sql, False)
               for rule, sql in quality.DQ_RULE_SQL.items()})
