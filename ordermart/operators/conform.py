@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ordermart.functions.dates import CALENDAR_END, CALENDAR_START, date_key, parse_timestamp
 from ordermart.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, parse_int, parse_money

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.functions.dates import key_to_date
 from ordermart.functions.numbers import mean_half_up, ratio_half_up
 from ordermart.functions.sqltext import CALENDAR_CTE, half_up
 from ordermart.schemas import MONEY_AVG, MONEY_SUM
@@ -270,8 +269,3 @@ SELECT r.restaurant_name, r.restaurant_city, count(*) AS total_orders,
 FROM order_facts f JOIN restaurant_dim r USING (restaurant_key)
 GROUP BY r.restaurant_key, r.restaurant_name, r.restaurant_city
 """
-
-
-def month_of_key(key: Column | str = "order_date_key") -> Column:
-    """First day of the month a yyyyMMdd key falls in."""
-    return F.trunc(key_to_date(key), "month")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs, schemas
-from ordermart.operators import staging, warehouse
+from ordermart.operators import warehouse
 from ordermart.functions.text import clean
 from ordermart.plans import runs
 from ordermart.plans.audit import JobLog
@@ -202,3 +202,16 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, small, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for forbidden in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert forbidden not in plan, f"{name} plans {forbidden}"
+
+
+def test_export_reads_back_equal_to_its_sources(spark, odd):
+    from ordermart.functions.dates import build_calendar
+    wh = read_warehouse(spark, odd)
+    tables = {schemas.CUSTOMERS: wh.customers, schemas.FACTS: wh.facts, "dim_date": build_calendar(spark)}
+    folder = work_dir(spark, "export-test")
+    for fmt in ["parquet", "json"]:
+        counts = {r.table_name: r.row_count for r in runs.export_tables(spark, tables, folder, fmt).collect()}
+        for name, df in tables.items():
+            back = spark.read.format(fmt).schema(df.schema).load(f"{folder}/{name}")
+            assert counts[name] == df.count()
+            assert normalized(spark_rows(back), False) == normalized(spark_rows(df), False)
