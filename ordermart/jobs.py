@@ -482,3 +482,18 @@ def warehouse_constraints(spark: SparkSession, folder: str) -> DataFrame:
               schemas.FOOD_ITEMS: wh.food_items, schemas.FACTS: wh.facts,
               schemas.JOBS: read_job_log(spark, folder)}
     return quality.warehouse_constraints(tables)
+
+
+# Added reports ----------------------------------------------------------------
+
+@job
+def restaurant_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating per restaurant branch and month with the change from the month before."""
+    wh = read_warehouse(spark, folder)
+    return reports.restaurant_rating_trend(wh.facts, wh.restaurants)
+
+
+@job
+def late_arrivals_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file, how many order rows are dated more than a week before the file arrived."""
+    return quality.late_arrivals_by_delivery(read_feed(spark, folder))

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.functions.dates import calendar_key_range, key_to_date
-from ordermart.functions.numbers import RAW_AMOUNT, is_decimal_text, is_integer_text
+from ordermart.functions.dates import calendar_key_range, key_to_date, parse_timestamp
+from ordermart.functions.numbers import RAW_AMOUNT, is_decimal_text, is_integer_text, ratio_half_up
+from ordermart.functions.sqltext import half_up
 from ordermart.functions.text import clean
 from ordermart.operators.conform import clean_sql
 from ordermart.schemas import ORDER_COLUMNS, ORDER_STATUSES, STAGING_WIDTHS
@@ -26,6 +27,7 @@ from ordermart.schemas import ORDER_COLUMNS, ORDER_STATUSES, STAGING_WIDTHS
 MIN_ROWS = 20
 
 WHOLE = T.DecimalType(38, 0)
+PERCENT = T.DecimalType(5, 2)
 
 
 def _amount(c: Column) -> Column:
@@ -368,3 +370,55 @@ def _constraints_sql() -> str:
 
 
 WAREHOUSE_CONSTRAINTS_SQL = _constraints_sql()
+
+
+# How late order news arrives --------------------------------------------------
+
+# An order row is late when its order date lies more than this many days before
+# the day its file arrived.
+LATE_AFTER_DAYS = 7
+
+
+def late_arrivals_by_delivery(feed: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per delivered file: its order rows, those with a readable order date, and those older than ``days``.
+
+    The lag of a row is the number of calendar days from its order date to the
+    day its file arrived; ``max_lag_days`` is the largest.  Copies of a line
+    (same file, arrival and line number) count once.  Lines are first reduced
+    by (file, arrival, line) and then summed per file, so both aggregations
+    combine partially before their shuffle and a file holding a large share of
+    the rows is never gathered into one task.
+    """
+    lag = F.datediff(F.to_date("received_at"), F.to_date(parse_timestamp(clean("order_date"))))
+    lines = (feed.select("source_file", "received_at", "line_no", lag.alias("lag_days"))
+             .groupBy("source_file", "received_at", "line_no")
+             .agg(F.max("lag_days").alias("lag_days")))
+    per_file = (lines.groupBy("source_file", "received_at")
+                .agg(F.count(F.lit(1)).alias("order_rows"),
+                     F.count("lag_days").alias("dated_rows"),
+                     F.count_if(F.col("lag_days") > days).alias("late_rows"),
+                     F.max("lag_days").alias("max_lag_days")))
+    return (per_file.select("source_file", "received_at", "order_rows", "dated_rows", "late_rows",
+                            ratio_half_up(F.col("late_rows") * 100, F.col("dated_rows"), 2,
+                                          PERCENT).alias("late_pct"),
+                            "max_lag_days")
+            .orderBy("received_at", "source_file"))
+
+
+LATE_ARRIVALS_BY_DELIVERY_SQL = f"""
+WITH lines AS (
+  SELECT source_file, received_at, line_no,
+         max(date_diff('day', CAST(try_strptime({clean_sql('order_date')}, '%Y-%m-%d %H:%M:%S') AS DATE),
+                       CAST(received_at AS DATE))) AS lag_days
+  FROM order_feed GROUP BY source_file, received_at, line_no
+), per_file AS (
+  SELECT source_file, received_at, count(*) AS order_rows, count(lag_days) AS dated_rows,
+         count(*) FILTER (WHERE lag_days > {LATE_AFTER_DAYS}) AS late_rows, max(lag_days) AS max_lag_days
+  FROM lines GROUP BY source_file, received_at
+)
+SELECT source_file, received_at, order_rows, dated_rows, late_rows,
+       CASE WHEN dated_rows > 0 THEN CAST({half_up("late_rows * 100", "dated_rows", 2)} AS DECIMAL(5,2)) END
+         AS late_pct,
+       max_lag_days
+FROM per_file ORDER BY received_at, source_file
+"""

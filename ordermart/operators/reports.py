@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.functions.dates import key_to_date
 from ordermart.functions.numbers import mean_half_up, ratio_half_up
 from ordermart.functions.sqltext import CALENDAR_CTE, half_up
 from ordermart.schemas import MONEY_AVG, MONEY_SUM
@@ -269,3 +270,50 @@ SELECT r.restaurant_name, r.restaurant_city, count(*) AS total_orders,
 FROM order_facts f JOIN restaurant_dim r USING (restaurant_key)
 GROUP BY r.restaurant_key, r.restaurant_name, r.restaurant_city
 """
+
+
+def restaurant_rating_trend(facts: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Mean rating per restaurant branch and order month, with the change from the month before.
+
+    Rated orders of any status count.  ``rating_change`` compares with the
+    branch's previous calendar month and is NULL when that month had no rated
+    order, so a gap is never read as a trend.  Ratings are aggregated on the
+    restaurant key before the (small) dimension is joined.
+    """
+    month = F.trunc(key_to_date("order_date_key"), "month")
+    monthly = (facts.where(F.col("rating").isNotNull())
+               .select("restaurant_key", month.alias("month"), "rating")
+               .where(F.col("month").isNotNull())
+               .groupBy("restaurant_key", "month")
+               .agg(F.count(F.lit(1)).alias("rated_orders"),
+                    mean_half_up(F.col("rating"), 2, MONEY_AVG).alias("avg_rating")))
+    by_month = Window.partitionBy("restaurant_key").orderBy("month")
+    previous = F.when(F.lag("month").over(by_month) == F.add_months("month", -1),
+                      F.lag("avg_rating").over(by_month))
+    trend = monthly.select("restaurant_key", "month", "rated_orders", "avg_rating",
+                           (F.col("avg_rating") - previous).cast(MONEY_AVG).alias("rating_change"))
+    return (trend.join(restaurants.select("restaurant_key", "restaurant_name", "restaurant_city"),
+                       "restaurant_key")
+            .orderBy("restaurant_name", "restaurant_city", "restaurant_key", "month")
+            .select("restaurant_name", "restaurant_city", "month", "rated_orders", "avg_rating",
+                    "rating_change"))
+
+
+RESTAURANT_RATING_TREND_SQL = f"""
+WITH m AS (
+  SELECT restaurant_key,
+         CAST(date_trunc('month', strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month,
+         count(*) AS rated_orders,
+         CAST({half_up("sum(rating)", "count(rating)", 2)} AS DECIMAL(14,2)) AS avg_rating
+  FROM order_facts WHERE rating IS NOT NULL AND order_date_key IS NOT NULL
+  GROUP BY 1, 2
+), t AS (
+  SELECT *, CASE WHEN lag(month) OVER w = month - INTERVAL 1 MONTH
+                 THEN avg_rating - lag(avg_rating) OVER w END AS rating_change
+  FROM m WINDOW w AS (PARTITION BY restaurant_key ORDER BY month)
+)
+SELECT r.restaurant_name, r.restaurant_city, t.month, t.rated_orders, t.avg_rating,
+       CAST(t.rating_change AS DECIMAL(14,2)) AS rating_change
+FROM t JOIN restaurant_dim r USING (restaurant_key)
+ORDER BY r.restaurant_name, r.restaurant_city, restaurant_key, t.month
+"""

@@ -109,3 +109,35 @@ def test_late_news_changes_lifecycle_only(spark, star):
     updated = facts.where("source_order_id <> '4'").unionByName(merged)
     assert rows(reports.revenue_by_restaurant(updated, restaurants))[0] == (
         "Wok", "York", 2, Decimal("40.00"), Decimal("20.00"))
+
+
+def test_late_arrivals_count_lines_once_and_skip_unreadable_dates(spark):
+    from ordermart.operators import quality
+    undated = list(ROWS[4])
+    undated[11] = "not a date"
+    data = [(*r, "golden.csv", i, ARRIVED) for i, r in enumerate(ROWS, 1)]
+    data += [data[4], (*undated, "golden.csv", 6, ARRIVED)]
+    report = rows(quality.late_arrivals_by_delivery(spark.createDataFrame(data, schemas.RAW_FEED)))
+    # Lags in days from the order dates to 2 April: 87, 86, 86, 33 and 1.
+    assert report == [("golden.csv", ARRIVED, 6, 5, 4, Decimal("80.00"), 87)]
+
+
+def test_rating_trend_compares_only_adjacent_months(spark):
+    def fact(key, restaurant, day, rating):
+        return (key, str(key), 1, restaurant, 1, day, None, 1, Decimal("1.00"), Decimal("1.00"),
+                "Delivered", None, None, None, rating, NOW)
+    facts = spark.createDataFrame([
+        fact(1, 1, 20240105, 5), fact(2, 1, 20240120, 4),     # January: 4.50
+        fact(3, 1, 20240210, 3),                              # February: 3.00, down 1.50
+        fact(4, 1, 20240301, None),                           # March: no rating
+        fact(5, 1, 20240415, 4),                              # April: 4.00, no March to compare
+        fact(6, 2, None, 5),                                  # no order date: left out
+    ], schemas.ORDER_FACT)
+    restaurants = spark.createDataFrame([(1, "Oven", "Leeds", None, None), (2, "Wok", "York", None, None)],
+                                        schemas.RESTAURANT_DIM)
+    got = rows(reports.restaurant_rating_trend(facts, restaurants))
+    assert got == [
+        ("Oven", "Leeds", dt.date(2024, 1, 1), 2, Decimal("4.50"), None),
+        ("Oven", "Leeds", dt.date(2024, 2, 1), 1, Decimal("3.00"), Decimal("-1.50")),
+        ("Oven", "Leeds", dt.date(2024, 4, 1), 1, Decimal("4.00"), None),
+    ]
