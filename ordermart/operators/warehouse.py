@@ -68,8 +68,13 @@ def newest_customer_values(source: DataFrame) -> DataFrame:
 
 
 def load_dim_customers(customers: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
-    """Type 1 upsert on email: newest name and phone win; existing keys and created_at stay."""
-    newest = newest_customer_values(dimension_source(feed))
+    """Type 1 upsert on email: newest name and phone win; existing keys and created_at stay.
+
+    The newest values per email (one row per email of the feed) are
+    materialised once: both the update of known emails and the numbering of
+    new ones read them, so the feed is aggregated only once.
+    """
+    newest = newest_customer_values(dimension_source(feed)).checkpoint()
     dim = customers.select(*CUSTOMER_COLUMNS)
     matched = dim.join(newest, "customer_email", "left")
     kept = matched.select(
@@ -125,8 +130,12 @@ def _same_names(left: DataFrame, right: DataFrame, name: str, group: str) -> Col
 
 
 def load_dim_restaurants(restaurants: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
-    """New (name, city) pairs are added once; pairs seen again get updated_at = now."""
-    seen = _earliest_spellings(dimension_source(feed), "restaurant_name", "restaurant_city")
+    """New (name, city) pairs are added once; pairs seen again get updated_at = now.
+
+    The distinct pairs of the feed are materialised once, as both the touch of
+    known pairs and the numbering of new ones read them.
+    """
+    seen = _earliest_spellings(dimension_source(feed), "restaurant_name", "restaurant_city").checkpoint()
     dim = restaurants.select(*RESTAURANT_COLUMNS)
     s = seen.alias("s")
     hits = dim.join(s, _same_names(dim, s, "restaurant_name", "restaurant_city"), "left_semi")
