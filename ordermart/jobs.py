@@ -497,3 +497,9 @@ def restaurant_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
 def late_arrivals_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivered file, how many order rows are dated more than a week before the file arrived."""
     return quality.late_arrivals_by_delivery(read_feed(spark, folder))
+
+
+@job
+def delivery_times_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from order to delivery per restaurant city, over delivered orders of the feed."""
+    return warehouse.delivery_times_by_city(read_feed(spark, folder))

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.functions.numbers import ratio_half_up
+from ordermart.functions.sqltext import half_up
 from ordermart.functions.text import clean, collated
 from ordermart.operators.conform import (
     clean_sql, is_accepted, is_dimension_source, where_checked, with_reasons,
@@ -231,6 +233,43 @@ def order_news(feed: DataFrame) -> DataFrame:
                  F.min(order).alias("first_arrival")))
 
 
+def delivery_times_by_city(feed: DataFrame) -> DataFrame:
+    """Minutes from order to delivery per restaurant city, over delivered orders.
+
+    Orders are taken as the fact load takes them: accepted rows, one order per
+    cleaned id, the city and order time of its earliest row, the status and
+    delivery time of its newest.  An order is timed when it is delivered and
+    its delivery time is readable and not before its order time.  The warehouse
+    keeps only date keys, so the times come from the feed.  Both aggregations
+    (per id, then per city) combine partially before their shuffle.
+    """
+    rows = where_checked(checked_rows(feed), is_accepted()).select(
+        F.col("t_order_id").alias("order_id"), "restaurant_city",
+        F.col("t_order_ts").alias("order_ts"), F.col("t_order_status").alias("order_status"),
+        F.col("t_delivery_ts").alias("delivery_ts"), *ARRIVAL)
+    order = arrival_key()
+    orders = (rows.groupBy("order_id")
+              .agg(F.min_by(F.struct("restaurant_city", "order_ts"), order).alias("first"),
+                   F.max_by(F.struct("order_status", "delivery_ts"), order).alias("last"))
+              .where(F.lower("last.order_status") == "delivered")
+              .select(F.col("first.restaurant_city").alias("restaurant_city"),
+                      F.timestamp_diff("SECOND", "first.order_ts", "last.delivery_ts").alias("seconds")))
+    timed = F.when(F.col("seconds") >= 0, F.col("seconds"))
+    per_city = (orders.groupBy("restaurant_city")
+                .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                     F.count(timed).alias("timed_orders"),
+                     F.sum(timed).alias("_seconds"),
+                     F.max(timed).alias("_longest"),
+                     F.count_if(timed > 3600).alias("over_hour_orders")))
+    minutes = T.DecimalType(12, 1)
+    return (per_city.select(
+                "restaurant_city", "delivered_orders", "timed_orders",
+                ratio_half_up(F.col("_seconds"), F.col("timed_orders") * 60, 1, minutes).alias("avg_minutes"),
+                ratio_half_up(F.col("_longest"), F.lit(60), 1, minutes).alias("max_minutes"),
+                "over_hour_orders")
+            .orderBy(F.desc_nulls_last("avg_minutes"), F.asc_nulls_first("restaurant_city")))
+
+
 def new_fact_rows(news: DataFrame, facts: DataFrame, customers: DataFrame, restaurants: DataFrame,
                   food_items: DataFrame, now: dt.datetime, lifecycle: str,
                   known_new: bool = False) -> DataFrame:
@@ -524,3 +563,44 @@ FROM per_delivery d LEFT JOIN marked m ON m.source_file = d.source_file AND m.re
 GROUP BY d.source_file, d.received_at, d.row_count, d.rows_rejected
 ORDER BY d.received_at, d.source_file
 """
+
+
+def _delivery_times_sql() -> str:
+    from ordermart.operators.conform import REASONS_SQL, _ts_sql
+    c = clean_sql
+    return f"""
+WITH checked AS (
+  SELECT *, {REASONS_SQL} AS reasons FROM order_feed
+), acc AS (
+  SELECT {c('order_id')} AS id, {c('restaurant_city')} AS rcity, {_ts_sql('order_date')} AS order_ts,
+         {c('order_status')} AS status, {_ts_sql('delivery_date')} AS delivery_ts,
+         received_at, source_file, line_no
+  FROM checked WHERE len(reasons) = 0
+), firsts AS (
+  SELECT id, rcity, order_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, source_file, line_no) AS rn
+    FROM acc) t WHERE rn = 1
+), lasts AS (
+  SELECT id, status, delivery_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, source_file DESC, line_no DESC) AS rn
+    FROM acc) t WHERE rn = 1
+), d AS (
+  SELECT f.rcity AS restaurant_city, date_diff('second', f.order_ts, l.delivery_ts) AS seconds
+  FROM firsts f JOIN lasts l USING (id) WHERE lower(l.status) = 'delivered'
+), per_city AS (
+  SELECT restaurant_city, count(*) AS delivered_orders,
+         count(*) FILTER (WHERE seconds >= 0) AS timed_orders,
+         sum(seconds) FILTER (WHERE seconds >= 0) AS secs,
+         max(seconds) FILTER (WHERE seconds >= 0) AS longest,
+         count(*) FILTER (WHERE seconds > 3600) AS over_hour_orders
+  FROM d GROUP BY restaurant_city
+)
+SELECT restaurant_city, delivered_orders, timed_orders,
+       CASE WHEN timed_orders > 0 THEN CAST({half_up('secs', 'timed_orders * 60', 1)} AS DECIMAL(12,1)) END
+         AS avg_minutes,
+       CAST({half_up('longest', '60', 1)} AS DECIMAL(12,1)) AS max_minutes, over_hour_orders
+FROM per_city ORDER BY avg_minutes DESC NULLS LAST, restaurant_city NULLS FIRST
+"""
+
+
+DELIVERY_TIMES_BY_CITY_SQL = _delivery_times_sql()

@@ -141,3 +141,20 @@ def test_rating_trend_compares_only_adjacent_months(spark):
         ("Oven", "Leeds", dt.date(2024, 2, 1), 1, Decimal("3.00"), Decimal("-1.50")),
         ("Oven", "Leeds", dt.date(2024, 4, 1), 1, Decimal("4.00"), None),
     ]
+
+
+def test_delivery_times_follow_the_newest_status(spark):
+    # Made-up orders for the test: 6 is stamped delivered an hour before it was ordered, 7 takes 90 minutes.
+    extra = [
+        ["6", "Di", "di@example.com", "", "Wok", "York", "Noodles", "Asian", "1", "8.00", "8.00",
+         "2024-03-01 12:00:00", "2024-03-01 11:00:00", "Delivered", "Card", "4 Mill Ln, York", "Lou", "4"],
+        ["7", "Ada", "ada@example.com", "555-02", "Oven", "Leeds", "Bun", "Bakery", "1", "5.01", "5.01",
+         "2024-03-02 10:00:00", "2024-03-02 11:30:00", "Delivered", "Cash", "1 High St, Leeds", "Kit", "5"],
+    ]
+    feed = _feed(spark, ROWS + extra).unionByName(
+        _feed(spark, [RESENT], arrived=dt.datetime(2024, 4, 3), file="later.csv"))
+    got = rows(warehouse.delivery_times_by_city(feed))
+    # Leeds: 40, 30 and 90 minutes.  York: order 4 delivered by the later news in 40 minutes,
+    # order 5 in 45, order 6 delivered but not timed.
+    assert got == [("Leeds", 3, 3, Decimal("53.3"), Decimal("90.0"), 1),
+                   ("York", 3, 2, Decimal("42.5"), Decimal("45.0"), 0)]
