@@ -128,12 +128,18 @@ class WarehouseStore:
         return self.spark.read.schema(DIMENSIONS[name]).parquet(path)
 
     def write_fact_months(self, run_id: int, facts: DataFrame) -> list[int]:
-        """Write fact rows partitioned by order month; returns the months written."""
+        """Write fact rows partitioned by order month; returns the months written.
+
+        Rows are rebalanced on the month before the write, so each month's
+        folder gets few files, while adaptive execution splits any month
+        larger than the advisory partition size over several tasks: a month
+        holding a large share of the orders is not written by one task.
+        """
         path = self.path(S.FACTS, f"run={run_id}")
         seen = Observation()
         rows = (_conform(facts, S.ORDER_FACT).withColumn("order_month", order_month())
                 .observe(seen, F.collect_set("order_month").alias("months")))
-        (rows.repartition("order_month").write.mode("overwrite")
+        (rows.hint("rebalance", "order_month").write.mode("overwrite")
          .partitionBy("order_month").parquet(path))
         return sorted(seen.get["months"] or [])
 
