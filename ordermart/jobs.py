@@ -503,3 +503,9 @@ def late_arrivals_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_times_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes from order to delivery per restaurant city, over delivered orders of the feed."""
     return warehouse.delivery_times_by_city(read_feed(spark, folder))
+
+
+@job
+def customer_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each first-order month who order again in each later month, with the share."""
+    return measures.customer_retention_by_cohort(read_warehouse(spark, folder).facts)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.dates import key_to_date
+from ordermart.functions.numbers import ratio_half_up
+from ordermart.functions.sqltext import half_up
 from ordermart.operators.reports import is_cancelled
 from ordermart.schemas import MONEY_SUM
 
@@ -225,6 +227,52 @@ ORDER BY restaurant_city, month
 """
 
 
+def customer_retention_by_cohort(facts: DataFrame) -> DataFrame:
+    """Per month of customers' first order: how many of them order again in each later month.
+
+    A customer belongs to the cohort of the month of their first dated order
+    (any status).  ``months_since`` counts calendar months from the cohort
+    month; only months in which some cohort member ordered appear.  Orders are
+    first reduced to distinct (customer, month) pairs, so no customer's rows
+    are gathered beyond one per month before the join on the customer key.
+    """
+    month = F.trunc(key_to_date("order_date_key"), "month")
+    active = (facts.select("customer_key", month.alias("month"))
+              .where(F.col("month").isNotNull())
+              .distinct())
+    cohorts = active.groupBy("customer_key").agg(F.min("month").alias("cohort_month"))
+    counts = (active.join(cohorts, "customer_key")
+              .groupBy("cohort_month",
+                       F.months_between("month", "cohort_month").cast(T.IntegerType()).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    sizes = (counts.where(F.col("months_since") == 0)
+             .select("cohort_month", F.col("active_customers").alias("cohort_customers")))
+    return (counts.join(sizes, "cohort_month")
+            .select("cohort_month", "months_since", "cohort_customers", "active_customers",
+                    ratio_half_up(F.col("active_customers") * 100, F.col("cohort_customers"), 2,
+                                  T.DecimalType(5, 2)).alias("retention_pct"))
+            .orderBy("cohort_month", "months_since"))
+
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT customer_key,
+         CAST(date_trunc('month', strptime(CAST(order_date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month
+  FROM order_facts WHERE order_date_key IS NOT NULL
+), f AS (
+  SELECT customer_key, min(month) AS cohort_month FROM a GROUP BY customer_key
+), c AS (
+  SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since,
+         count(*) AS active_customers
+  FROM a JOIN f USING (customer_key) GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.months_since, s.active_customers AS cohort_customers, c.active_customers,
+       CAST({half_up("c.active_customers * 100", "s.active_customers", 2)} AS DECIMAL(5,2)) AS retention_pct
+FROM c JOIN c s ON s.cohort_month = c.cohort_month AND s.months_since = 0
+ORDER BY c.cohort_month, c.months_since
+"""
+
+
 def warehouse_counts(facts: DataFrame, customers: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Row counts of the order fact, customers and restaurants."""
     def count_of(name: str, df: DataFrame) -> DataFrame:

@@ -66,6 +66,8 @@ CASES = {
     "restaurant_rating_trend": (jobs.restaurant_rating_trend, reports.RESTAURANT_RATING_TREND_SQL, True),
     "late_arrivals_by_delivery": (jobs.late_arrivals_by_delivery, quality.LATE_ARRIVALS_BY_DELIVERY_SQL, True),
     "delivery_times_by_city": (jobs.delivery_times_by_city, warehouse.DELIVERY_TIMES_BY_CITY_SQL, True),
+    "customer_retention_by_cohort": (jobs.customer_retention_by_cohort,
+                                     measures.CUSTOMER_RETENTION_BY_COHORT_SQL, True),
     "incremental_load_by_file": (jobs.incremental_load_by_file, warehouse.DELIVERY_REPORT_SQL, True),
     "refresh_warehouse": (jobs.refresh_warehouse, warehouse.REFRESH_WAREHOUSE_SQL, False),
 }

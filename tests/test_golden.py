@@ -158,3 +158,23 @@ def test_delivery_times_follow_the_newest_status(spark):
     # order 5 in 45, order 6 delivered but not timed.
     assert got == [("Leeds", 3, 3, Decimal("53.3"), Decimal("90.0"), 1),
                    ("York", 3, 2, Decimal("42.5"), Decimal("45.0"), 0)]
+
+
+def test_retention_counts_each_customer_once_per_month(spark):
+    def fact(key, customer, day, status="Delivered"):
+        return (key, str(key), customer, 1, 1, day, None, 1, Decimal("1.00"), Decimal("1.00"),
+                status, None, None, None, None, NOW)
+    facts = spark.createDataFrame([
+        fact(1, 1, 20240105), fact(2, 1, 20240120), fact(3, 1, 20240301, "Cancelled"),
+        fact(4, 2, 20240110), fact(5, 2, 20240215),
+        fact(6, 3, 20240205), fact(7, 3, 20240305),
+        fact(8, 4, None),                                       # undated: in no cohort
+    ], schemas.ORDER_FACT)
+    got = rows(measures.customer_retention_by_cohort(facts))
+    assert got == [
+        (dt.date(2024, 1, 1), 0, 2, 2, Decimal("100.00")),
+        (dt.date(2024, 1, 1), 1, 2, 1, Decimal("50.00")),
+        (dt.date(2024, 1, 1), 2, 2, 1, Decimal("50.00")),
+        (dt.date(2024, 2, 1), 0, 1, 1, Decimal("100.00")),
+        (dt.date(2024, 2, 1), 1, 1, 1, Decimal("100.00")),
+    ]
