@@ -193,7 +193,9 @@ def test_calendar_weeks(spark):
 LAZY_JOBS = ["revenue_by_restaurant", "revenue_by_category", "daily_order_trend", "star_view",
              "mom_revenue_change_by_city", "order_kpis", "recent_orders", "dq_report",
              "dq_report_by_file", "split_rejects", "resolve_keys", "merge_order_updates",
-             "mark_processed", "read_order_files", "incremental_load_by_file", "customer_updates"]
+             "mark_processed", "read_order_files", "incremental_load_by_file", "customer_updates",
+             "restaurant_rating_trend", "late_arrivals_by_delivery", "delivery_times_by_city",
+             "customer_retention_by_cohort", "warehouse_constraints"]
 
 
 @pytest.mark.parametrize("name", LAZY_JOBS)
