@@ -8,25 +8,27 @@
 3. In each list, every set is compared with the list's most typical one: first by
    the sketch of the union, then exactly on the full sets.  A group of copies of
    any size thus costs one comparison per member and list.
-4. Lists that still hold several groups are searched exactly: by the rarest
-   shingles of the full sets, of which similar sets must share one.
+4. Where the sets compared with one typical set are still in several groups, their
+   full sets are compared in blocks of bounded size.  Only the groups found leave a
+   task, never pairs.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 
 import numpy as np
+import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ordermart.llm.components import connected_components
 from ordermart.llm.texts import map_texts, window_hashes, word_hashes
 
 SKETCH = 32
 MISSED = 1e-5       # chance that two sets just similar enough share fewer sketch values than asked
-SIZE_STEPS = 8      # size classes between a set and the smallest one similar to it
+BLOCK_SETS = 500    # full sets are compared in tasks that hold two blocks of about this many
+BLOCK_COLUMNS = 4096
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -71,38 +73,47 @@ def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int,
     return both(near, sets, "shingles").where(100 * inside >= percent * outside).select("a", "b")
 
 
-def _size_class(n: Column, percent: int) -> Column:
-    return F.floor(F.log(n.cast("double")) * SIZE_STEPS / math.log(100 / percent) + 1e-9).cast("int")
-
-
-def _prefix_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``node`` and ``component``: each set under its rarest shingles, per size class of partner.
-
-    Two sets of n and m shingles are similar if they share percent * (n + m) /
-    (100 + percent) or more, so one of the n - that + 1 rarest of each is shared.
-    """
-    held = sets.select("node", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    ranked = held.join(shared, "shingle").groupBy("node", "component", "n").agg(
-        F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("held"))
-    least_size = F.ceil(F.col("n") * percent / 100)
-    classes = F.explode(F.sequence(_size_class(least_size, percent), _size_class(F.col("n") * 100 / percent, percent)))
-    partner = F.greatest(least_size, F.floor(F.exp(F.col("class") * math.log(100 / percent) / SIZE_STEPS) - 1e-6))
-    overlap = F.ceil((F.col("n") + partner) * percent / (100 + percent) - 1e-9)
-    alone = F.col("n") - F.size("held")  # shingles of no other set are the rarest
-    own = _size_class(F.col("n"), percent)
-    return (ranked.withColumn("class", classes).withColumn("own", own)
-            .withColumn("used", (F.col("n") - overlap + 1 - alone).cast("int")).where("used > 0")
-            .select("node", "component", F.least("own", "class").alias("low"), F.greatest("own", "class").alias("high"),
-                    F.explode(F.slice("held", F.lit(1), F.col("used"))).alias("h"))
-            .select(F.struct("h.shingle", "low", "high").alias("key"), "node", "component"))
-
-
-def _undecided(lists: DataFrame, key: str) -> DataFrame:
-    """The lists whose members are in more than one component."""
-    several = (lists.groupBy(key).agg(F.min("component").alias("least"), F.max("component").alias("most"))
-               .where("least < most").select(key))
-    return lists.join(several, key)
+def _group_block(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Compare all sets of two blocks exactly; links each node to the first one of its group."""
+    nodes, component = rows["node"].to_numpy(), rows["component"].to_numpy()
+    n, sizes = len(rows), rows["shingles"].map(len).to_numpy()
+    if (component == component[0]).all():
+        return pd.DataFrame({"a": nodes[:0], "b": nodes[:0]})
+    _, shingle, held = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True, return_counts=True)
+    shared = held[shingle] > 1
+    owner, column = np.repeat(np.arange(n), sizes)[shared], (np.cumsum(held > 1) - 1)[shingle[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((n, n), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + BLOCK_COLUMNS)))
+        holds = np.zeros((n, BLOCK_COLUMNS), np.float32)
+        holds[owner[part], column[part] - first] = 1
+        common += holds @ holds.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    linked |= component[:, None] == component
+    group = np.arange(n)
+    while True:
+        least = np.where(linked, group, n).min(axis=1)
+        if (least == group).all():
+            return pd.DataFrame({"a": nodes, "b": nodes[group]}).query("a != b")
+        group = least
+
+
+def _remaining_links(compared: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links between members of different components that were compared with the same typical set."""
+    members = (compared.select("a", "b").unionAll(compared.select("b", "b")).distinct().toDF("node", "typical")
+               .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    several = (members.groupBy("typical").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                              F.count("*").alias("members"))
+               .where("least < most").select("typical", F.ceil(F.col("members") / BLOCK_SETS).alias("blocks")))
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    blocks = (members.join(several, "typical").withColumn("own", own).withColumn("other", other)
+              .select("typical", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                      "node", "component"))
+    node_type = members.schema["node"].dataType.simpleString()
+    return (blocks.join(sets, "node").groupBy("typical", "low", "high")
+            .applyInPandas(lambda rows: _group_block(rows, percent), f"a {node_type}, b {node_type}"))
 
 
 def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -130,19 +141,10 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = map_texts(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi"), "shingles array<long>",
                      lambda text: (shingle_set(text, words).tolist(),)).withColumnRenamed("doc_id", "node").checkpoint()
 
-    similar = functools.partial(_similar, nodes=nodes, sets=sets, percent=percent, least=least)
     typical = lists.groupBy("value").agg(F.max_by("node", F.struct("typical", "node")).alias("b"))
-    pairs = lists.join(typical, "value").select(F.col("node").alias("a"), "b").where("a <> b").distinct()
-    links = similar(pairs).checkpoint()
-    components = connected_components(links).checkpoint()
-
-    def with_component(rows: DataFrame) -> DataFrame:
-        return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    open_nodes = _undecided(with_component(lists), "value").select("node").distinct()
-    keys = _undecided(_prefix_lists(with_component(sets.join(open_nodes, "node")), percent), "key").checkpoint()
-    a, b = (keys.select("key", F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in ("a", "b"))
-    more = similar(a.join(b, "key").where("in_a < in_b").select("a", "b").distinct())
+    pairs = lists.join(typical, "value").select(F.col("node").alias("a"), "b").where("a <> b").distinct().checkpoint()
+    links = _similar(pairs, nodes, sets, percent, least).checkpoint()
+    more = _remaining_links(pairs, sets, connected_components(links), percent)
     components = connected_components(links.unionAll(more))
 
     found = (sketched.join(nodes.select("set_key", "node"), "set_key", "left").join(components, "node", "left")
