@@ -7,8 +7,8 @@ are merged as items and packed again, until few are left or a round gains nothin
 
 from __future__ import annotations
 
+import array
 import functools
-import heapq
 import zlib
 from collections.abc import Iterator
 
@@ -21,37 +21,35 @@ from ordermart.llm.texts import map_texts
 
 END_OF_TEXT = 1
 TASK_ITEMS = 100_000    # underfull sequences that one task packs again
-KNOWN_WORDS = 500_000   # tokenized words that a worker remembers
+KNOWN_WORDS = 1_500_000  # tokenized words that a worker remembers, in about 300 MB
 PIECE = "struct<doc_id:{id}, piece:int, start:bigint, length:bigint, ids_crc32:bigint>"
 
 
-class WordTokenizer:
-    """Token ids of texts, word by word, remembering words already seen.
+class WordIds(dict):
+    """Token ids of single words as little-endian unsigned 32-bit numbers, remembered once computed.
 
     For tokenizers that drop white space and never join tokens across it.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def ids(self, text: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                     add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
+        self[word] = found = array.array("I", ids).tobytes()
+        return found
+
+    def of_text(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @functools.cache
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+def word_ids(path: str) -> WordIds:
+    """One memory of words per worker process, shared by its tasks."""
+    return WordIds(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataFrame:
@@ -63,7 +61,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 4096) -> Dat
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def cut(text: bytes | None) -> tuple[list[tuple[int, int]]]:
-        ids = word_tokenizer(tokenizer).ids(text or b"") + end
+        ids = word_ids(tokenizer).of_text(text or b"") + end
         return ([{"length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                  for at in range(0, len(ids), 4 * length) for part in [ids[at:at + 4 * length]]],)
 
