@@ -21,7 +21,7 @@ from ordermart.llm.texts import map_texts
 
 END_OF_TEXT = 1
 TASK_ITEMS = 100_000    # underfull sequences that one task packs again
-KNOWN_WORDS = 1_500_000  # tokenized words that a worker remembers, in about 300 MB
+KNOWN_WORDS = 1_000_000  # tokenized words that a worker remembers, in about 200 MB
 PIECE = "struct<doc_id:{id}, piece:int, start:bigint, length:bigint, ids_crc32:bigint>"
 
 
