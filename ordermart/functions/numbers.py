@@ -9,12 +9,12 @@ from pyspark.sql import types as T
 from ordermart.schemas import MONEY
 
 # Text accepted as a decimal number: optional sign, digits, optional point and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # Text accepted as a whole number: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
-# Type used for raw dashboard amounts: wide enough that no given amount is rounded.
-RAW_AMOUNT = T.DecimalType(24, 6)
+# Type of amounts as given: 18 whole digits, as many as the summed money columns hold, and 20 places.
+RAW_AMOUNT = T.DecimalType(38, 20)
 COUNT_AS_DECIMAL = T.DecimalType(20, 0)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,8 @@ from ordermart.plans.store import WarehouseStore
 from ordermart.session import prepare_session, work_dir
 from ordermart.sources.tables import read_feed, read_feed_files, read_job_log, read_warehouse
 
+log = logging.getLogger(__name__)
+
 
 def job(fn):
     """Mark a (spark, folder) job: the session gets its runtime settings before the plan is built."""
@@ -35,6 +38,14 @@ def job(fn):
     return run
 
 
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows as a new table below the checkpoint folder and read them back."""
+    spark, path = rows.sparkSession, work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    log.info("wrote %s", path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # Warehouse reports -----------------------------------------------------------
 
 @job
@@ -211,7 +222,10 @@ def type_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return conform.split_rejects(read_feed(spark, folder))
+    """Every row with its verdict; the rejected ones are also written to a quarantine table."""
+    rows = conform.split_rejects(read_feed(spark, folder)).checkpoint()
+    _written(rows.where("not accepted"), "quarantine")
+    return rows
 
 
 @job
@@ -223,7 +237,8 @@ def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def dq_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.dq_report(read_feed(spark, folder))
+    """The quality suite over the whole feed, written as a table of its own per run."""
+    return _written(quality.dq_report(read_feed(spark, folder)), "dq-report")
 
 
 @job
@@ -292,14 +307,19 @@ def pending_count(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def mark_processed(spark: SparkSession, folder: str) -> DataFrame:
-    return staging.mark_processed(read_feed(spark, folder), read_job_log(spark, folder))
+    """The ledger of deliveries with the refresh that processed each, as written."""
+    return _written(staging.mark_processed(read_feed(spark, folder), read_job_log(spark, folder)),
+                    "processed-deliveries")
 
 
 # CSV drops ---------------------------------------------------------------------
 
 @job
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
-    return csv_drops.read_order_files(read_feed_files(spark, folder))
+    """The well-formed records of all drops; the malformed ones are written to a quarantine table."""
+    files = read_feed_files(spark, folder)
+    _written(csv_drops.malformed_records(files), "malformed-records")
+    return csv_drops.read_order_files(files)
 
 
 @job
@@ -317,8 +337,13 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def load_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension as written, with its inserted and updated rows in the log."""
     wh = read_warehouse(spark, folder)
-    return warehouse.load_dim_customers(wh.customers, read_feed(spark, folder), RUN_TIME)
+    after = _written(warehouse.load_dim_customers(wh.customers, read_feed(spark, folder), RUN_TIME), "customers")
+    key, compared = runs.SUMMARY_COLUMNS[schemas.CUSTOMERS]
+    counts = runs.load_summary(wh.customers, after, key, compared, schemas.CUSTOMERS).first()
+    log.info("customers: %s inserted, %s updated", counts.inserted, counts.updated)
+    return after
 
 
 @job
@@ -330,13 +355,13 @@ def customer_updates(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def load_dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
-    return warehouse.load_dim_restaurants(wh.restaurants, read_feed(spark, folder), RUN_TIME)
+    return _written(warehouse.load_dim_restaurants(wh.restaurants, read_feed(spark, folder), RUN_TIME), "restaurants")
 
 
 @job
 def load_dim_food_items(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)
-    return warehouse.load_dim_food_items(wh.food_items, read_feed(spark, folder), RUN_TIME)
+    return _written(warehouse.load_dim_food_items(wh.food_items, read_feed(spark, folder), RUN_TIME), "food-items")
 
 
 @job
@@ -389,8 +414,9 @@ def stage_new_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Stage only the first arriving row of each order id (and every row without id) into empty staging."""
     root = work_dir(spark, "stage-new-orders")
     store = WarehouseStore(spark, root)
-    staged = staging.stage_new_orders(read_feed(spark, folder), 1, RUN_TIME)
-    store.write_staging(1, staged)
+    feed = read_feed(spark, folder)
+    count = store.write_staging(1, staging.stage_new_orders(feed, 1, RUN_TIME))
+    log.info("staged %s rows, skipped %s with an id already staged", count, feed.count() - count)
     return store.read_staging([1])
 
 

@@ -6,6 +6,8 @@ whole-stage-code-generated scan of the feed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +70,12 @@ def type_orders(feed: DataFrame) -> DataFrame:
     return feed.select(*[v.alias(k) for k, v in typed.items()], *LINEAGE_COLUMNS)
 
 
-def rejection_reasons(cleaned: dict[str, Column], typed: dict[str, Column]) -> Column:
-    """Array of every reason the fact load rejects a row for, in REASONS order; empty if accepted."""
+def rejection_reasons(cleaned: dict[str, Column], typed: dict[str, Column],
+                      calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> Column:
+    """Array of every reason the fact load rejects a row for, in REASONS order; empty if accepted.
+
+    Order and delivery dates must lie between the first and last day of ``calendar``.
+    """
     def blank(*names: str) -> Column:
         out = F.lit(False)
         for n in names:
@@ -82,7 +88,7 @@ def rejection_reasons(cleaned: dict[str, Column], typed: dict[str, Column]) -> C
             out = out | (cleaned[n].isNotNull() & typed[n].isNull())
         return out
 
-    lo, hi = F.lit(CALENDAR_START), F.lit(CALENDAR_END)
+    lo, hi = map(F.lit, calendar)
 
     def bad_date(text: str, ts: str) -> Column:
         in_calendar = F.to_date(typed[ts]).between(lo, hi)
@@ -98,7 +104,8 @@ def rejection_reasons(cleaned: dict[str, Column], typed: dict[str, Column]) -> C
     return F.array_compact(F.array(*[F.when(rule, F.lit(code)) for code, rule in checks]))
 
 
-def with_reasons(feed: DataFrame) -> DataFrame:
+def with_reasons(feed: DataFrame,
+                 calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END)) -> DataFrame:
     """The feed with cleaned order values, typed values (prefixed ``t_``) and ``reasons``.
 
     The projection also carries a row id.  Being non-deterministic, it keeps
@@ -113,7 +120,7 @@ def with_reasons(feed: DataFrame) -> DataFrame:
                          *[c for c in feed.columns if c not in ORDER_COLUMNS],
                          F.monotonically_increasing_id().alias("_row"))
     reasons = rejection_reasons({c: F.col(c) for c in ORDER_COLUMNS},
-                                {k: F.col(f"t_{k}") for k in typed})
+                                {k: F.col(f"t_{k}") for k in typed}, calendar)
     return staged.withColumn("reasons", reasons)
 
 
@@ -167,12 +174,12 @@ def _ts_sql(c: str) -> str:
 
 
 def _int_sql(c: str) -> str:
-    return (f"CASE WHEN regexp_full_match({clean_sql(c)}, '{INTEGER_TEXT[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({clean_sql(c)}, '{INTEGER_TEXT[2:-2]}') "
             f"THEN TRY_CAST({clean_sql(c)} AS INTEGER) END")
 
 
 def _money_sql(c: str) -> str:
-    return (f"CASE WHEN regexp_full_match({clean_sql(c)}, '{DECIMAL_TEXT[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({clean_sql(c)}, '{DECIMAL_TEXT[2:-2]}') "
             f"THEN TRY_CAST({clean_sql(c)} AS DECIMAL(10,2)) END")
 
 

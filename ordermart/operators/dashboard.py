@@ -56,7 +56,7 @@ def kpis_from_totals(totals: DataFrame, target_pct: int = HEALTHY_DELIVERED_PCT)
 
 
 def _amount_sql(c: str) -> str:
-    return (f"CASE WHEN regexp_full_match({c}, '{DECIMAL_TEXT[1:-1]}') "
+    return (f"CASE WHEN regexp_full_match({c}, '{DECIMAL_TEXT[2:-2]}') "
             f"THEN CAST({c} AS DECIMAL(24,6)) ELSE 0 END")
 
 
@@ -166,7 +166,7 @@ WITH r AS (
   SELECT nullif(restaurant_name, '') AS restaurant_name,
          CAST({half_up("sum(CAST(rating AS DECIMAL(24,6)))", "count(*)", 2)} AS DECIMAL(14,2)) AS avg_rating
   FROM order_feed
-  WHERE regexp_full_match(rating, '{DECIMAL_TEXT[1:-1]}')
+  WHERE regexp_full_match(rating, '{DECIMAL_TEXT[2:-2]}')
   GROUP BY 1
 )
 SELECT restaurant_name, avg_rating,

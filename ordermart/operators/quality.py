@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.dates import calendar_key_range, key_to_date, parse_timestamp
-from ordermart.functions.numbers import RAW_AMOUNT, is_decimal_text, is_integer_text, ratio_half_up
+from ordermart.functions.numbers import is_decimal_text, is_integer_text, ratio_half_up
 from ordermart.functions.sqltext import half_up
 from ordermart.functions.text import clean
 from ordermart.operators.conform import clean_sql
@@ -29,9 +29,12 @@ MIN_ROWS = 20
 WHOLE = T.DecimalType(38, 0)
 PERCENT = T.DecimalType(5, 2)
 
+# Narrow enough that a price times a quantity keeps all its places.
+CHECKED_AMOUNT = T.DecimalType(24, 6)
+
 
 def _amount(c: Column) -> Column:
-    return F.when(is_decimal_text(c), c.try_cast(RAW_AMOUNT))
+    return F.when(is_decimal_text(c), c.try_cast(CHECKED_AMOUNT))
 
 
 def _whole(c: Column) -> Column:
@@ -54,7 +57,7 @@ def row_rules() -> list[tuple[str, Column, Column]]:
         ("quantity", qty.isNotNull(), F.coalesce(_whole(qty) <= 0, F.lit(True))),
         ("total_matches",
          is_integer_text(qty) & is_decimal_text(price) & is_decimal_text(total),
-         F.abs(product - F.round(_amount(total), 2)) >= F.lit(0.02).cast(RAW_AMOUNT)),
+         F.abs(product - F.round(_amount(total), 2)) >= F.lit(0.02).cast(CHECKED_AMOUNT)),
         ("status", status.isNotNull(), ~status.isin(ORDER_STATUSES)),
         ("rating", c["rating"].isNotNull(),
          F.coalesce(~_whole(c["rating"]).between(1, 5), F.lit(True))),

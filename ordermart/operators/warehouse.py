@@ -230,7 +230,14 @@ def order_news(feed: DataFrame) -> DataFrame:
     return (rows.groupBy("source_order_id")
             .agg(F.min_by(F.struct(*_FIXED_VALUES, *FACT_MUTABLE), order).alias("first"),
                  F.max_by(F.struct(*FACT_MUTABLE), order).alias("last"),
-                 F.min(order).alias("first_arrival")))
+                 F.min(order).alias("first_arrival"), F.max(order).alias("last_arrival")))
+
+
+def merge_news(news: DataFrame) -> DataFrame:
+    """One row per order id from the news of several batches: the earliest first and the newest last values."""
+    return (news.groupBy("source_order_id")
+            .agg(F.min_by("first", "first_arrival").alias("first"), F.max_by("last", "last_arrival").alias("last"),
+                 F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")))
 
 
 def delivery_times_by_city(feed: DataFrame) -> DataFrame:

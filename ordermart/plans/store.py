@@ -6,6 +6,7 @@ Layout under one root folder (local, HDFS or object storage alike)::
     restaurant_dim/run=<r>/
     food_item_dim/run=<r>/
     order_facts/run=<r>/order_month=<yyyyMM>/   only the months run r touched
+    parked_orders/run=<r>/          accepted orders still without a customer after run r
     ledger/run=<r>/                 one small file per committed run
     staging/batch_id=<b>/           staged feed rows of batch b
     quarantine/run=<r>/batch_id=<b>/ rejected rows with their reasons
@@ -40,6 +41,7 @@ LEDGER = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
+PARKED = "parked_orders"
 DIMENSIONS = {S.CUSTOMERS: S.CUSTOMER_DIM, S.RESTAURANTS: S.RESTAURANT_DIM, S.FOOD_ITEMS: S.FOOD_ITEM_DIM}
 
 
@@ -143,12 +145,22 @@ class WarehouseStore:
          .partitionBy("order_month").parquet(path))
         return sorted(seen.get["months"] or [])
 
+    def read_parked(self, schema: T.StructType) -> DataFrame:
+        """Order news that the newest run could not load yet."""
+        runs = [r.run_id for r in self._entries() if r.table_name == PARKED]
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(PARKED, f"run={max(runs)}"))
+
+    def write_parked(self, run_id: int, news: DataFrame) -> None:
+        news.write.mode("overwrite").parquet(self.path(PARKED, f"run={run_id}"))
+
     def initialize(self, wh: Warehouse, now: dt.datetime) -> None:
         """Load a warehouse as run 0 of an empty store."""
         for name, df in [(S.CUSTOMERS, wh.customers), (S.RESTAURANTS, wh.restaurants),
                          (S.FOOD_ITEMS, wh.food_items)]:
             self.write_dimension(0, name, df)
-        months = self.write_fact_months(0, wh.facts)
+        months = [] if wh.facts.isEmpty() else self.write_fact_months(0, wh.facts)
         self.commit(0, [(S.CUSTOMERS, None), (S.RESTAURANTS, None), (S.FOOD_ITEMS, None)]
                     + [(S.FACTS, m) for m in months], [], now)
 

@@ -15,7 +15,7 @@ from ordermart.operators import warehouse
 from ordermart.functions.text import clean
 from ordermart.plans import runs
 from ordermart.plans.audit import JobLog
-from ordermart.plans.refresh import InjectedFailure, pending_batches, refresh, stage_batch
+from ordermart.plans.refresh import pending_batches, refresh, stage_batch
 from ordermart.plans.store import WarehouseStore
 from ordermart.session import work_dir
 from ordermart.sources import csv_drops
@@ -32,13 +32,16 @@ def _store(spark, folder, purpose):
     return store, JobLog(spark, f"{root}/job_events")
 
 
-def test_failed_refresh_leaves_old_state_and_retry_succeeds(spark, small):
+def test_failed_refresh_leaves_old_state_and_retry_succeeds(spark, small, monkeypatch):
     store, log = _store(spark, small, "fail")
     before = store.read_facts().count()
     customers_before = sorted(map(tuple, store.read_dimension(schemas.CUSTOMERS).collect()), key=str)
     stage_batch(store, read_feed(spark, small), 1, NOW, log)
-    with pytest.raises(InjectedFailure):
-        refresh(store, NOW, log, fail_before_facts=True)
+    def fail(*args):
+        raise OSError("no space left")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(WarehouseStore, "write_fact_months", fail)
+        refresh(store, NOW, log)
     assert store.read_facts().count() == before
     assert sorted(map(tuple, store.read_dimension(schemas.CUSTOMERS).collect()), key=str) == customers_before
     assert pending_batches(store) == [1]
