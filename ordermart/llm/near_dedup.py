@@ -148,6 +148,6 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     components = connected_components(links.unionAll(more))
 
     found = (sketched.join(nodes.select("set_key", "node"), "set_key", "left").join(components, "node", "left")
-             .withColumn("component_id", F.coalesce("component", "node", "doc_id")))
+             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))))
     return found.select("doc_id", "n_shingles", "component_id",
                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
