@@ -121,6 +121,12 @@ def star_view(spark: SparkSession, folder: str) -> DataFrame:
                               build_calendar(spark))
 
 
+@job
+def report_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The November report page of every restaurant city."""
+    return measures.report_pages(star_view(spark, folder), month=11)
+
+
 @job
 def slice_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders of January and February in Marrowgate that were delivered or cancelled."""
@@ -352,6 +358,12 @@ def customer_updates(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.customer_updates(wh.customers, read_feed(spark, folder))
 
 
+@job
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All names and phones of every customer, with their periods."""
+    return warehouse.customer_history(read_warehouse(spark, folder).customers, read_feed(spark, folder))
+
+
 @job
 def load_dim_restaurants(spark: SparkSession, folder: str) -> DataFrame:
     wh = read_warehouse(spark, folder)

@@ -227,6 +227,35 @@ ORDER BY restaurant_city, month
 """
 
 
+def report_pages(star: DataFrame, month: int) -> DataFrame:
+    """The report page of every restaurant city under a month slicer (1 to 12, of any year).
+
+    One row per visual and label with every measure; the change compares with the
+    month before, of any year.  ``star`` holds the rows of ``star_view``.
+    """
+    before = (month + 10) % 12 + 1
+    labels = {"total": F.lit(None).cast("string"), "restaurant": F.col("restaurant_name"),
+              "category": F.col("category"), "day": F.col("full_date").cast("string"),
+              "status": F.col("order_status"), "customer": F.col("customer_name")}
+    shown, previous = F.col("month_num") == month, F.col("month_num") == before
+    parts = F.inline(F.array(*[F.struct(F.lit(visual).alias("visual"), label.alias("label"))
+                               for visual, label in labels.items()]))
+    sums = (star.where(shown | previous)
+            .select("restaurant_city", "month_num", "total_amount", "order_status", parts)
+            .groupBy("restaurant_city", "visual", "label")
+            .agg(F.count_if(shown).alias("order_count"),
+                 F.sum(F.when(shown, F.col("total_amount"))).alias("revenue"),
+                 F.count_if(shown & is_cancelled()).alias("cancelled"),
+                 F.sum(F.when(previous, F.col("total_amount"))).alias("previous"))
+            .where("order_count > 0"))
+    change = (F.col("revenue") - F.col("previous")).cast("double")
+    return sums.select(
+        "restaurant_city", "visual", "label", "order_count", F.col("revenue").cast(MONEY_SUM).alias("revenue"),
+        (F.col("revenue").cast("double") / F.col("order_count")).alias("avg_order_value"),
+        (100.0 * F.col("cancelled") / F.col("order_count")).alias("cancellation_rate"),
+        F.try_divide(100.0 * change, F.col("previous").cast("double")).alias("mom_change_pct"))
+
+
 def customer_retention_by_cohort(facts: DataFrame) -> DataFrame:
     """Per month of customers' first order: how many of them order again in each later month.
 

@@ -96,6 +96,30 @@ def load_dim_customers(customers: DataFrame, feed: DataFrame, now: dt.datetime)
     return kept.unionByName(inserted)
 
 
+def customer_history(customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every name and phone a customer has had, as numbered versions with their periods.
+
+    The stored customer comes first, with an open start; then the feed's values by
+    arrival time, the newest row of each time counting.  Values that don't change
+    extend a version; values that return later start a new one.
+    """
+    values = ["customer_name", "customer_phone"]
+    newest = F.max_by(F.struct(*values), arrival_key())
+    arrived = (dimension_source(feed)
+               .where(F.col("customer_email").isNotNull() & F.col("customer_name").isNotNull())
+               .groupBy("customer_email", F.col("received_at").alias("valid_from")).agg(newest.alias("v"))
+               .select("customer_email", "valid_from", "v.*"))
+    stored = customers.select("customer_email", F.lit(None).cast("timestamp_ntz").alias("valid_from"), *values)
+    in_time = Window.partitionBy("customer_email").orderBy(F.col("valid_from").asc_nulls_first())
+    versions = (stored.unionByName(arrived)
+                .withColumn("before", F.lag(F.struct(*values)).over(in_time))
+                .where(~F.col("before").eqNullSafe(F.struct(*values))))
+    return (versions.withColumn("version", F.row_number().over(in_time))
+            .withColumn("valid_to", F.lead("valid_from").over(in_time))
+            .select("customer_email", "version", *values, "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
+
+
 def customer_updates(customers: DataFrame, feed: DataFrame) -> DataFrame:
     """Known customers whose newest name or phone differs from the stored one, with old and new values."""
     newest = newest_customer_values(dimension_source(feed))
