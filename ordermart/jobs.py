@@ -441,6 +441,17 @@ def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_facts()
 
 
+@job
+def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What the warehouse, refreshed with the whole feed, holds otherwise than the newest order news."""
+    store, log = _store_from(spark, folder, "reconcile")
+    feed = read_feed(spark, folder)
+    stage_batch(store, feed, 1, RUN_TIME, log)
+    refresh(store, RUN_TIME, log)
+    after = store.read()
+    return warehouse.reconcile_orders(after.facts, after.customers, feed)
+
+
 @job
 def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """CSV drops to the warehouse in one run; the run summary."""

@@ -264,6 +264,35 @@ def merge_news(news: DataFrame) -> DataFrame:
                  F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")))
 
 
+def reconcile_orders(facts: DataFrame, customers: DataFrame, feed: DataFrame) -> DataFrame:
+    """Where loaded orders differ from the newest accepted feed row of their id, one row per order and field.
+
+    Late news only changes an order's status, delivery, driver and rating, so its other
+    fields can fall behind.  An accepted order that isn't in the fact has one row with
+    the field ``missing``.  Values are given as text.
+    """
+    fields = ["quantity", "unit_price", "total_amount", "order_date_key", "payment_method", "delivery_address"]
+    stored = {f: facts.schema[f].dataType for f in fields}
+    newest = (where_checked(checked_rows(feed), is_accepted())
+              .select(F.col("t_order_id").alias("source_order_id"), F.lower("customer_email").alias("customer_email"),
+                      *[F.col(f"t_{f}").cast(stored[f]).alias(f) for f in fields], *ARRIVAL)
+              .groupBy("source_order_id")
+              .agg(F.max_by(F.struct(*fields, "customer_email"), arrival_key()).alias("feed")))
+    emails = customers.select("customer_key", "customer_email")
+    loaded = facts.select("source_order_id", "customer_key", *fields)
+    both = newest.join(loaded, "source_order_id", "left").join(emails, "customer_key", "left")
+
+    def difference(field: str, differs: Column, old: Column, new: Column) -> Column:
+        return F.when(differs, F.struct(F.lit(field).alias("field"), old.cast("string").alias("warehouse_value"),
+                                        new.cast("string").alias("feed_value")))
+
+    missing, nothing = F.col("customer_key").isNull(), F.lit(None)
+    found = [difference(f, ~missing & ~F.col(f).eqNullSafe(F.col(f"feed.{f}")), F.col(f), F.col(f"feed.{f}"))
+             for f in [*fields, "customer_email"]]
+    return both.select("source_order_id", F.inline(F.array_compact(F.array(
+        *found, difference("missing", missing, nothing, nothing)))))
+
+
 def delivery_times_by_city(feed: DataFrame) -> DataFrame:
     """Minutes from order to delivery per restaurant city, over delivered orders.
 
