@@ -57,7 +57,8 @@ def row_rules() -> list[tuple[str, Column, Column]]:
         ("quantity", qty.isNotNull(), F.coalesce(_whole(qty) <= 0, F.lit(True))),
         ("total_matches",
          is_integer_text(qty) & is_decimal_text(price) & is_decimal_text(total),
-         F.abs(product - F.round(_amount(total), 2)) >= F.lit(0.02).cast(CHECKED_AMOUNT)),
+         # A product or amount too large to compute can't be shown to match.
+         F.coalesce(F.abs(product - F.round(_amount(total), 2)) >= F.lit(0.02).cast(CHECKED_AMOUNT), F.lit(True))),
         ("status", status.isNotNull(), ~status.isin(ORDER_STATUSES)),
         ("rating", c["rating"].isNotNull(),
          F.coalesce(~_whole(c["rating"]).between(1, 5), F.lit(True))),
