@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ordermart.llm.texts import BASE, SPACES, map_texts, mix
+from ordermart.llm.texts import BASE, SPACES, map_texts, mix, small_batches
 
 SHARD_LINES = 500_000   # line occurrences that probe one shard
 HOT_LINES = 10_000      # at most so many of the most frequent lines are sent to every task
@@ -152,9 +152,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int
         return b"\n".join(kept).decode("utf-8", "replace"), len(parts), len(parts) - len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [clean(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "__dropped")))]
-            made = dict(zip(("text", "n_lines", "n_dropped"), zip(*rows) if rows else ((), (), ())))
+        for batch in small_batches(batches):
+            rows = zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "__dropped")))
+            made = dict(zip(("text", "n_lines", "n_dropped"), zip(*(clean(*x) for x in rows))))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(made[f.name], f.type) if f.name in made else batch.column(f.name) for f in arrow],
                 schema=arrow)

@@ -127,9 +127,9 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     least = least_shared(percent / 100)
 
-    def describe(text: bytes | None) -> tuple[int, bytes, list[int]]:
+    def describe(text: bytes | None) -> tuple[int, bytes, np.ndarray]:
         shingles = shingle_set(text, words)
-        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), shingles[:SKETCH].tolist()
+        return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), shingles[:SKETCH]
 
     sketched = map_texts(docs, "n_shingles long, set_key binary, sketch array<long>", describe).checkpoint()
     nodes = (sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
@@ -139,7 +139,7 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     lists = _sketch_lists(nodes, least).checkpoint()
     listed = lists.select(F.col("node").alias("doc_id")).distinct()
     sets = map_texts(docs.select("doc_id", "text").join(listed, "doc_id", "left_semi"), "shingles array<long>",
-                     lambda text: (shingle_set(text, words).tolist(),)).withColumnRenamed("doc_id", "node").checkpoint()
+                     lambda text: (shingle_set(text, words),)).withColumnRenamed("doc_id", "node").checkpoint()
 
     typical = lists.groupBy("value").agg(F.max_by("node", F.struct("typical", "node")).alias("b"))
     pairs = lists.join(typical, "value").select(F.col("node").alias("a"), "b").where("a <> b").distinct().checkpoint()

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 SPACES = b" \t\n\x0b\x0c\r"
 IS_SPACE = np.isin(np.arange(256), list(SPACES))
 BLOCK_BYTES = 1 << 20  # a long text is hashed in blocks of whole words, to bound memory
+BATCH_ROWS = 500         # so many texts at a time are Python objects
 BASE = 0x9E3779B97F4A7C13
 
 
@@ -81,6 +82,14 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most BATCH_ROWS, and the unused memory given back at the end."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(docs: DataFrame, columns: str, describe: Callable[[bytes | None], tuple],
               keys: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """Apply ``describe`` to every whole text; returns the key columns and those named in ``columns``.
@@ -92,9 +101,8 @@ def map_texts(docs: DataFrame, columns: str, describe: Callable[[bytes | None],
     kinds = [to_arrow_type(f.dataType) for f in made]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [describe(x) for x in batch.column(len(keys)).to_pylist()]
-            values = zip(*rows) if rows else [[] for _ in kinds]
+        for batch in small_batches(batches):
+            values = zip(*(describe(x) for x in batch.column(len(keys)).to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 batch.columns[:len(keys)] + [pa.array(v, k) for v, k in zip(values, kinds)],
                 names=schema.names)
