@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ordermart.llm import line_dedup, mixing, near_dedup, packing, quality_classifier, queries
 from ordermart.session import work_dir
 
+KNOWN_WORDS = 100_000  # tokenized words per worker: the stages before leave less memory than packing alone has
+
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id isn't among the rejected; rows without an id stay."""
@@ -42,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the documents' tokens in training sequences."""
-    return packing.pack_documents(docs, queries.tokenizer_path())
+    return packing.pack_documents(docs, queries.tokenizer_path(), known_words=KNOWN_WORDS)
 
 
 STAGES = [

@@ -31,12 +31,12 @@ class WordIds(dict):
     For tokenizers that drop white space and never join tokens across it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.most = Tokenizer.from_file(path), most
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= KNOWN_WORDS:
+        if len(self) >= self.most:
             self.clear()
         ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         self[word] = found = array.array("I", ids).tobytes()
@@ -47,21 +47,24 @@ class WordIds(dict):
 
 
 @functools.cache
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, most: int) -> WordIds:
     """One memory of words per worker process, shared by its tasks."""
-    return WordIds(path)
+    return WordIds(path, most)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 4096,
+                     known_words: int = KNOWN_WORDS) -> DataFrame:
     """Cut each document's token ids, closed by the end-of-text id, into pieces of at most ``length``.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length``
-    and ``ids_crc32``.  Null and empty texts have the end-of-text id only.
+    and ``ids_crc32``.  Null and empty texts have the end-of-text id only.  Each worker
+    keeps the ids of up to ``known_words`` words until it ends: fewer take less memory
+    and more time, and don't change the result.
     """
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def cut(text: bytes | None) -> tuple[list[tuple[int, int]]]:
-        ids = word_ids(tokenizer).of_text(text or b"") + end
+        ids = word_ids(tokenizer, known_words).of_text(text or b"") + end
         return ([{"length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
                  for at in range(0, len(ids), 4 * length) for part in [ids[at:at + 4 * length]]],)
 
@@ -149,6 +152,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, slack: int = 8, max_rou
                                       "sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096,
+                   known_words: int = KNOWN_WORDS) -> DataFrame:
     """Tokenize, cut and pack every row of ``docs``; one row per piece (see the two steps above)."""
-    return pack_pieces(tokenized_pieces(docs, tokenizer, length), length)
+    return pack_pieces(tokenized_pieces(docs, tokenizer, length, known_words), length)
