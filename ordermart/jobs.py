@@ -463,14 +463,9 @@ def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def incremental_load_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """What loading each delivered file as its own refresh, in arrival order, inserts and updates.
-
-    The per-delivery counts are computed in one pass over the feed; the
-    delivery-by-delivery load itself, which commits the warehouse after every
-    file, is ``ordermart.plans.runs.load_by_delivery``.
-    """
-    wh = read_warehouse(spark, folder)
-    return warehouse.delivery_report(read_feed(spark, folder), wh.facts)
+    """Load each delivered file as its own refresh, in arrival order; what each inserted and updated."""
+    store, log = _store_from(spark, folder, "load-by-file")
+    return runs.load_by_delivery(store, read_feed(spark, folder), RUN_TIME, log)
 
 
 @job

@@ -571,32 +571,41 @@ SELECT * FROM updated UNION ALL SELECT * FROM new_facts
 """
 
 
-def delivery_report(feed: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per delivery (source_file, received_at), in one pass: rows, rejected rows, and the orders a
+def delivery_report(feed: DataFrame, facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per delivery (source_file, received_at), without loading: rows, rejected rows, and the orders a
     refresh of each delivery in arrival order would insert or update.
 
-    An accepted id is inserted by the first delivery that carries it, unless the
-    fact already holds it; every later delivery carrying it updates it.  The
-    first delivery per id is a window partitioned by id, so no step gathers
-    more than one order's deliveries.
+    An accepted id that the fact lacks is inserted by the first delivery that carries
+    it, or by a later one that first names its customer; until then it is parked and
+    counts as neither.  Every delivery carrying a loaded id updates it.
     """
-    checked = checked_rows(feed)
+    checked, delivery = checked_rows(feed), F.struct("received_at", "source_file")
     per_delivery = (checked.groupBy("source_file", "received_at")
                     .agg(F.count(F.lit(1)).alias("row_count"),
                          F.count_if(F.size("reasons") > 0).alias("rows_rejected")))
     carried = (where_checked(checked, is_accepted())
-               .select(F.col("t_order_id").alias("source_order_id"), "received_at", "source_file")
-               .distinct())
-    first = F.min(F.struct("received_at", "source_file")).over(Window.partitionBy("source_order_id"))
-    known = facts.select("source_order_id").distinct().withColumn("_known", F.lit(True))
-    marked = (carried.withColumn("_first", first)
+               .select(F.col("t_order_id").alias("source_order_id"), F.lower("customer_email").alias("customer_email"),
+                       delivery.alias("delivery"), *ARRIVAL))
+    orders = (carried.groupBy("source_order_id")
+              .agg(F.min_by("customer_email", arrival_key()).alias("customer_email"), F.min("delivery").alias("_first")))
+    named = (dimension_source(checked)
+             .where(F.col("customer_email").isNotNull() & F.col("customer_name").isNotNull())
+             .groupBy("customer_email").agg(F.min(delivery).alias("_named")))
+    stored = customers.select("customer_email", F.lit(True).alias("_stored"))
+    known = facts.select("source_order_id", F.lit(True).alias("_known"))
+    at_once = F.col("_stored").isNotNull() | (F.col("_named") <= F.col("_first"))
+    loaded = (orders.join(named, "customer_email", "left").join(stored, "customer_email", "left")
               .join(known, "source_order_id", "left")
-              .withColumn("_inserts", F.col("_known").isNull()
-                          & (F.col("_first") == F.struct("received_at", "source_file"))))
-    orders = (marked.groupBy("source_file", "received_at")
+              .select("source_order_id", "_known", F.when(at_once, F.col("_first")).otherwise(F.col("_named")).alias("_since")))
+    inserted = (loaded.where(F.col("_known").isNull() & F.col("_since").isNotNull())
+                .select(F.col("_since").alias("delivery"), F.lit(True).alias("_inserts")))
+    updated = (carried.select("source_order_id", "delivery").distinct().join(loaded, "source_order_id")
+               .where(F.col("_known").isNotNull() | (F.col("delivery") > F.col("_since")))
+               .select("delivery", F.lit(False).alias("_inserts")))
+    counts = (inserted.unionByName(updated).groupBy("delivery.source_file", "delivery.received_at")
               .agg(F.count_if("_inserts").alias("orders_inserted"),
                    F.count_if(~F.col("_inserts")).alias("orders_updated")))
-    return (per_delivery.join(orders, ["source_file", "received_at"], "left")
+    return (per_delivery.join(counts, ["source_file", "received_at"], "left")
             .select("source_file", "received_at", "row_count", "rows_rejected",
                     F.coalesce("orders_inserted", F.lit(0)).alias("orders_inserted"),
                     F.coalesce("orders_updated", F.lit(0)).alias("orders_updated"))
@@ -608,18 +617,29 @@ WITH {_SOURCE_SQL}, per_delivery AS (
   SELECT source_file, received_at, count(*) AS row_count,
          count(*) FILTER (WHERE len(reasons) > 0) AS rows_rejected
   FROM checked GROUP BY source_file, received_at
-), carried AS (
-  SELECT DISTINCT id, received_at, source_file FROM acc
-), marked AS (
-  SELECT c.*, (c.id NOT IN (SELECT source_order_id FROM order_facts)
-               AND (c.received_at, c.source_file) = first_value((c.received_at, c.source_file))
-                   OVER (PARTITION BY c.id ORDER BY c.received_at, c.source_file)) AS inserts
-  FROM carried c
+), orders AS (
+  SELECT id, email, (received_at, source_file) AS first FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, source_file, line_no) AS rn
+    FROM acc) t WHERE rn = 1
+), named AS (
+  SELECT email, (received_at, source_file) AS since FROM (
+    SELECT *, row_number() OVER (PARTITION BY email ORDER BY received_at, source_file) AS rn
+    FROM dsrc WHERE email IS NOT NULL AND name IS NOT NULL) t WHERE rn = 1
+), loaded AS (
+  SELECT o.id, o.id IN (SELECT source_order_id FROM order_facts) AS known,
+         CASE WHEN o.email IN (SELECT customer_email FROM customer_dim) OR n.since <= o.first
+              THEN o.first ELSE n.since END AS since
+  FROM orders o LEFT JOIN named n ON n.email = o.email
+), changes AS (
+  SELECT since AS delivery, true AS inserts FROM loaded WHERE NOT known AND since IS NOT NULL
+  UNION ALL
+  SELECT c.delivery, false FROM (SELECT DISTINCT id, (received_at, source_file) AS delivery FROM acc) c
+  JOIN loaded l ON l.id = c.id WHERE l.known OR c.delivery > l.since
 )
 SELECT d.source_file, d.received_at, d.row_count, d.rows_rejected,
-       coalesce(count(*) FILTER (WHERE m.inserts), 0) AS orders_inserted,
-       coalesce(count(*) FILTER (WHERE NOT m.inserts), 0) AS orders_updated
-FROM per_delivery d LEFT JOIN marked m ON m.source_file = d.source_file AND m.received_at = d.received_at
+       count(*) FILTER (WHERE m.inserts) AS orders_inserted,
+       count(*) FILTER (WHERE NOT m.inserts) AS orders_updated
+FROM per_delivery d LEFT JOIN changes m ON m.delivery = (d.received_at, d.source_file)
 GROUP BY d.source_file, d.received_at, d.row_count, d.rows_rejected
 ORDER BY d.received_at, d.source_file
 """

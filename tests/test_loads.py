@@ -153,16 +153,20 @@ def test_missing_drop_folder_raises(spark):
         csv_drops.read_drop_folder(spark, os.path.join(work_dir(spark, "none"), "absent"))
 
 
-def test_delivery_loop_agrees_with_one_pass_report(spark, small):
-    feed = read_feed(spark, small)
+@pytest.mark.parametrize("sample", ["small", "odd"])
+def test_delivery_loop_agrees_with_one_pass_report(spark, request, sample):
+    """In the odd sample, an order of the first delivery gets its customer's name with the second."""
+    folder = request.getfixturevalue(sample)
+    feed = read_feed(spark, folder)
     firsts = (feed.select("received_at", "source_file").distinct()
               .orderBy("received_at", "source_file").limit(3).collect())
     keys = spark.createDataFrame([(r.received_at, r.source_file) for r in firsts],
                                  "received_at timestamp_ntz, source_file string")
     part = feed.join(keys, ["received_at", "source_file"])
-    store, log = _store(spark, small, "loop")
+    store, log = _store(spark, folder, "loop")
     looped = runs.load_by_delivery(store, part, NOW, log)
-    report = warehouse.delivery_report(part, read_warehouse(spark, small).facts)
+    before = read_warehouse(spark, folder)
+    report = warehouse.delivery_report(part, before.facts, before.customers)
     assert normalized(spark_rows(looped), False) == normalized(spark_rows(report), False)
     assert sorted(r.status for r in log.state().collect()) == ["SUCCESS"] * 6
 
