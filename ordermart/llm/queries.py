@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ordermart.llm import (exact_dedup, language, line_dedup, mixing, near_dedup, packing, quality_classifier,
-                           quality_rules, warc)
+                           quality_rules, token_counts, warc)
 from ordermart.session import checkpoint_root, work_dir
 
 #: Wanted share of documents by source: the largest source is held back, the others keep their sizes.
 SOURCE_WEIGHTS = {"src0": 0.2, "src1": 0.1, "src2": 0.1, mixing.OTHERS: 0.6}
 TOKENIZER = "word_bpe_49k.json"
+COUNTED_MODEL = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,3 +88,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = read(spark, folder, "labels").where(id_remainder(5) != 0)
     scored = quality_classifier.score_quality(read(spark, folder, "documents"), labels)
     return scored.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it fits a context of 4096."""
+    return token_counts.count_tokens(read(spark, folder, "documents"), tokenizer_path(COUNTED_MODEL))
