@@ -14,17 +14,20 @@ import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.functions.dates import build_calendar
-from ordermart.operators import conform, dashboard, measures, quality, reports, staging, warehouse
+from ordermart.functions.dates import CALENDAR_START, build_calendar
+from ordermart.operators import conform, dashboard, measures, published, quality, reports, staging, warehouse
 from ordermart.sources import csv_drops
 from ordermart import schemas
-from ordermart.plans import audit, runs
+from ordermart.plans import audit, deliveries, runs
+from ordermart.plans import refresh as refreshes
 from ordermart.plans.audit import JobLog
 from ordermart.plans.refresh import refresh, stage_batch
 from ordermart.plans.store import WarehouseStore
 from ordermart.session import prepare_session, work_dir
-from ordermart.sources.tables import read_feed, read_feed_files, read_job_log, read_warehouse
+from ordermart.sources.tables import (empty_warehouse, read_feed, read_feed_files, read_job_log, read_table,
+                                      read_warehouse)
 
 log = logging.getLogger(__name__)
 
@@ -402,11 +405,12 @@ def merge_order_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 # Runs that write: each works in a fresh folder under the session's checkpoint root --
 
-def _store_from(spark: SparkSession, folder: str, purpose: str) -> tuple[WarehouseStore, JobLog]:
+def _store_from(spark: SparkSession, folder: str, purpose: str,
+                calendar: tuple[dt.date, dt.date] | None = None) -> tuple[WarehouseStore, JobLog]:
     """A new store holding the folder's warehouse as its first run, with an empty job log."""
     root = work_dir(spark, purpose)
     store = WarehouseStore(spark, root)
-    store.initialize(read_warehouse(spark, folder), RUN_TIME)
+    store.initialize(read_warehouse(spark, folder), RUN_TIME, calendar)
     return store, JobLog(spark, f"{root}/job_events")
 
 
@@ -465,7 +469,115 @@ def csv_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_load_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Load each delivered file as its own refresh, in arrival order; what each inserted and updated."""
     store, log = _store_from(spark, folder, "load-by-file")
-    return runs.load_by_delivery(store, read_feed(spark, folder), RUN_TIME, log)
+    return deliveries.load_by_delivery(store, read_feed(spark, folder), RUN_TIME, log).drop("rows_added", "run_id")
+
+
+# Loads that can be checked, corrected and followed -----------------------------------
+
+FIRST_LOAD_CALENDAR = (dt.date(2025, 12, 1), dt.date(2026, 12, 31))
+
+
+def _csv_load(store: WarehouseStore, log: JobLog, spark: SparkSession, folder: str) -> runs.RunSummary:
+    return runs.csv_to_warehouse(store, read_table(spark, folder, schemas.DROPS), RUN_TIME, log, quarantine=f"{store.root}/malformed")
+
+
+@job
+def first_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Build a warehouse from nothing out of CSV drops, for December 2025 and 2026; its orders with all names."""
+    root = work_dir(spark, "first-load")
+    store, log = WarehouseStore(spark, root), JobLog(spark, f"{root}/job_events")
+    store.initialize(empty_warehouse(spark), RUN_TIME, FIRST_LOAD_CALENDAR)
+    _csv_load(store, log, spark, folder)
+    wh = store.read()
+    return warehouse.named_orders(wh.facts, wh.customers, wh.restaurants, wh.food_items)
+
+
+@job
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV drops of 2026 into the folder's warehouse; what became of the rows in each step."""
+    store, log = _store_from(spark, folder, "load-report", (CALENDAR_START, dt.date(2026, 12, 31)))
+    summary = _csv_load(store, log, spark, folder)
+    return runs.load_report(store, store.state.last_run, 1, summary, RUN_TIME)
+
+
+@job
+def extend_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV drops of 2026 on a calendar that ends with 2025, extend it by a year, and list the orders this changes."""
+    store, log = _store_from(spark, folder, "extend-calendar")
+    _csv_load(store, log, spark, folder)
+    before = store.read_facts()
+    refreshes.extend_calendar(store, dt.date(2026, 12, 31), RUN_TIME, log)
+    changes = warehouse.changed_orders(before, store.read_facts())
+    return changes.select("source_order_id", "change", "new.order_date_key", "new.order_status", "new.total_amount")
+
+
+@job
+def withdraw_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the whole feed, take back the delivery with most rejected rows, and list the orders this changes."""
+    store, log = _store_from(spark, folder, "withdraw")
+    feed = read_feed(spark, folder)
+    stage_batch(store, feed, 1, RUN_TIME, log)
+    refresh(store, RUN_TIME, log)
+    before = store.read_facts()
+    deliveries.withdraw_delivery(store, *deliveries.worst_delivery(feed), RUN_TIME, log)
+    changes = warehouse.changed_orders(before, store.read_facts())
+    return changes.select("source_order_id", (F.col("change") == "removed").alias("removed"),
+                          F.col("old.order_status").alias("old_status"), F.col("new.order_status").alias("new_status"),
+                          F.col("old.total_amount").alias("old_total"), F.col("new.total_amount").alias("new_total"))
+
+
+@job
+def backfill_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the deliveries without a successful staging job after all others; the orders that they change."""
+    store, log = _store_from(spark, folder, "backfill")
+    feed = read_feed(spark, folder)
+    staged = read_job_log(spark, folder).where("job_name = 'load_staging' and status = 'SUCCESS'").select("source_file").distinct()
+    stage_batch(store, feed.join(staged, "source_file", "left_semi"), 1, RUN_TIME, log)
+    refresh(store, RUN_TIME, log)
+    before = store.read_facts()
+    deliveries.load_by_delivery(store, feed.join(staged, "source_file", "left_anti"), RUN_TIME, log)
+    return warehouse.changed_orders(before, store.read_facts()).select("source_order_id", "change", "changed_columns")
+
+
+@job
+def guarded_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed by delivery, holding back those that are too short or have too many rejected rows."""
+    store, log = _store_from(spark, folder, "guarded-load")
+    return deliveries.guarded_load(store, read_feed(spark, folder), RUN_TIME, log)
+
+
+@job
+def report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the feed by delivery; which published sales figures each delivery changes, from what to what."""
+    store, log = _store_from(spark, folder, "report-changes")
+    opening = store.read_facts()
+    loaded = deliveries.load_by_delivery(store, read_feed(spark, folder), RUN_TIME, log)
+    wh, calendar = store.read(), build_calendar(spark, *store.state.calendar)
+    published.current_reports(wh.facts, wh.restaurants, wh.food_items, calendar).write.partitionBy("report").parquet(
+        store.path("reports", f"run={store.state.last_run}"))
+    changes = published.report_changes(opening, store.read_versions(), wh.restaurants, wh.food_items, calendar)
+    return changes.join(loaded.select("run_id", "source_file", "received_at"), "run_id").select(
+        "source_file", "received_at", *published.LABEL, "orders_before", "orders_after", "revenue_before", "revenue_after")
+
+
+@job
+def export_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the warehouse with the whole feed and export only the rows that changed, table by table."""
+    before = read_warehouse(spark, folder)
+    store, log = _store_from(spark, folder, "export-changes")
+    stage_batch(store, read_feed(spark, folder), 1, RUN_TIME, log)
+    refresh(store, RUN_TIME, log)
+    after, listed = store.read(), []
+    for name, old, new, key, *natural in [
+            (schemas.CUSTOMERS, before.customers, after.customers, "customer_key", "customer_email"),
+            (schemas.RESTAURANTS, before.restaurants, after.restaurants, "restaurant_key", "restaurant_name", "restaurant_city"),
+            (schemas.FOOD_ITEMS, before.food_items, after.food_items, "food_item_key", "food_item", "category"),
+            (schemas.FACTS, before.facts, after.facts, "order_key", "source_order_id")]:
+        changes = _written(runs.table_changes(old, new, key), f"changed-{name}")
+        listed.append(changes.select(F.lit(name).alias("table_name"), F.col(natural[0]).alias("key_1"),
+                                     (F.col(natural[1]) if natural[1:] else F.lit(None).cast("string")).alias("key_2"),
+                                     "change", "changed_columns"))
+    return functools.reduce(DataFrame.unionByName, listed)
 
 
 @job

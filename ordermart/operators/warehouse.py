@@ -64,36 +64,52 @@ def newest_customer_values(source: DataFrame) -> DataFrame:
     """Per email: name and phone of its newest source row (rows without email or name are skipped)."""
     newest = F.max_by(F.struct("customer_name", "customer_phone"), arrival_key())
     return (source.where(F.col("customer_email").isNotNull() & F.col("customer_name").isNotNull())
-            .groupBy("customer_email").agg(newest.alias("v"))
+            .groupBy("customer_email").agg(newest.alias("v"), F.max(arrival_key()).alias("new_at"))
             .select("customer_email", F.col("v.customer_name").alias("new_name"),
-                    F.col("v.customer_phone").alias("new_phone")))
+                    F.col("v.customer_phone").alias("new_phone"), "new_at"))
 
 
-def load_dim_customers(customers: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
-    """Type 1 upsert on email: newest name and phone win; existing keys and created_at stay.
+def replace_rows(rows: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``rows`` with those of ``changed`` in place of the ones with their key, or added."""
+    return rows.join(changed.select(key), key, "left_anti").select(*changed.columns).unionByName(changed)
+
+
+def with_newest_values(customers: DataFrame) -> DataFrame:
+    """Customers with the newest name and phone next to them, as they are with those; without, as they were."""
+    named = F.col("new_name").isNotNull()
+    return customers.select(
+        "customer_key", F.when(named, F.col("new_name")).otherwise(F.col("customer_name")).alias("customer_name"), "customer_email",
+        F.when(named, F.col("new_phone")).otherwise(F.col("customer_phone")).alias("customer_phone"),
+        "created_at", "updated_at", F.col("new_at").alias("named_at"))
+
+
+def customer_changes(customers: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
+    """Customers that the feed names: known ones with their newest name and phone, and new ones.
 
-    The newest values per email (one row per email of the feed) are
-    materialised once: both the update of known emails and the numbering of
-    new ones read them, so the feed is aggregated only once.
+    A stored customer may have ``named_at``, the arrival of its values; values that arrived
+    earlier don't replace them.  The newest values per email are materialised once, as
+    both known and new customers read them.
     """
     newest = newest_customer_values(dimension_source(feed)).checkpoint()
-    dim = customers.select(*CUSTOMER_COLUMNS)
-    matched = dim.join(newest, "customer_email", "left")
-    kept = matched.select(
-        "customer_key",
-        F.coalesce("new_name", "customer_name").alias("customer_name"),
-        "customer_email",
-        F.when(F.col("new_name").isNotNull(), F.col("new_phone"))
-        .otherwise(F.col("customer_phone")).alias("customer_phone"),
-        "created_at",
-        F.when(F.col("new_name").isNotNull(), _now(now)).otherwise(F.col("updated_at"))
-        .alias("updated_at"))
+    dim = customers if "named_at" in customers.columns else customers.withColumn("named_at", F.lit(None))
+    newer = F.col("named_at").isNull() | (F.col("new_at") >= F.col("named_at"))
+    named = dim.withColumn("named_at", F.col("named_at").cast(newest.schema["new_at"].dataType)).join(newest, "customer_email")
+    known = named.select(
+        "customer_key", F.when(newer, F.col("new_name")).otherwise(F.col("customer_name")).alias("customer_name"),
+        "customer_email", F.when(newer, F.col("new_phone")).otherwise(F.col("customer_phone")).alias("customer_phone"),
+        "created_at", _now(now).alias("updated_at"), F.when(newer, F.col("new_at")).otherwise(F.col("named_at")).alias("named_at"))
     fresh = newest.join(dim.select("customer_email"), "customer_email", "left_anti")
     keyed = number_rows(fresh, ["customer_email"], max_key(dim, "customer_key"), "customer_key")
-    inserted = keyed.select("customer_key", F.col("new_name").alias("customer_name"), "customer_email",
-                            F.col("new_phone").alias("customer_phone"),
-                            _now(now).alias("created_at"), _now(now).alias("updated_at"))
-    return kept.unionByName(inserted)
+    added = keyed.select("customer_key", F.col("new_name").alias("customer_name"), "customer_email",
+                         F.col("new_phone").alias("customer_phone"), _now(now).alias("created_at"),
+                         _now(now).alias("updated_at"), F.col("new_at").alias("named_at"))
+    return known.unionByName(added)
+
+
+def load_dim_customers(customers: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
+    """Type 1 upsert on email: newest name and phone win; existing keys and created_at stay."""
+    changed = customer_changes(customers.select(*CUSTOMER_COLUMNS), feed, now).select(*CUSTOMER_COLUMNS)
+    return replace_rows(customers, changed.checkpoint(), "customer_key")
 
 
 def customer_history(customers: DataFrame, feed: DataFrame) -> DataFrame:
@@ -155,36 +171,42 @@ def _same_names(left: DataFrame, right: DataFrame, name: str, group: str) -> Col
             & (collated(left[group]) == collated(right[group])))
 
 
-def load_dim_restaurants(restaurants: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
-    """New (name, city) pairs are added once; pairs seen again get updated_at = now.
+def restaurant_changes(restaurants: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
+    """Restaurants that the feed names: known ones with updated_at = now, and new ones.
 
-    The distinct pairs of the feed are materialised once, as both the touch of
-    known pairs and the numbering of new ones read them.
+    The distinct pairs of the feed are materialised once, as both read them.
     """
     seen = _earliest_spellings(dimension_source(feed), "restaurant_name", "restaurant_city").checkpoint()
     dim = restaurants.select(*RESTAURANT_COLUMNS)
     s = seen.alias("s")
-    hits = dim.join(s, _same_names(dim, s, "restaurant_name", "restaurant_city"), "left_semi")
-    kept = (dim.join(hits.select("restaurant_key").withColumn("_hit", F.lit(True)), "restaurant_key", "left")
-            .withColumn("updated_at", F.when(F.col("_hit"), _now(now)).otherwise(F.col("updated_at")))
-            .select(*RESTAURANT_COLUMNS))
+    touched = (dim.join(s, _same_names(dim, s, "restaurant_name", "restaurant_city"), "left_semi")
+               .withColumn("updated_at", _now(now)))
     fresh = s.join(dim, _same_names(s, dim, "restaurant_name", "restaurant_city"), "left_anti")
     keyed = number_rows(fresh, ["restaurant_name", "restaurant_city"],
                         max_key(dim, "restaurant_key"), "restaurant_key")
-    inserted = keyed.select("restaurant_key", "restaurant_name", "restaurant_city",
-                            _now(now).alias("created_at"), _now(now).alias("updated_at"))
-    return kept.unionByName(inserted)
+    added = keyed.select("restaurant_key", "restaurant_name", "restaurant_city",
+                         _now(now).alias("created_at"), _now(now).alias("updated_at"))
+    return touched.unionByName(added)
 
 
-def load_dim_food_items(food_items: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
-    """Adds (item, category) pairs the dimension lacks; existing rows stay as they are."""
+def load_dim_restaurants(restaurants: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
+    """New (name, city) pairs are added once; pairs seen again get updated_at = now."""
+    return replace_rows(restaurants, restaurant_changes(restaurants, feed, now).checkpoint(), "restaurant_key")
+
+
+def new_food_items(food_items: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
+    """(item, category) pairs of the feed that the dimension lacks, with their keys."""
     seen = _earliest_spellings(dimension_source(feed), "food_item", "category")
     dim = food_items.select(*FOOD_ITEM_COLUMNS)
     s = seen.alias("s")
     fresh = s.join(dim, _same_names(s, dim, "food_item", "category"), "left_anti")
     keyed = number_rows(fresh, ["food_item", "category"], max_key(dim, "food_item_key"), "food_item_key")
-    inserted = keyed.select("food_item_key", "food_item", "category", _now(now).alias("created_at"))
-    return dim.unionByName(inserted)
+    return keyed.select("food_item_key", "food_item", "category", _now(now).alias("created_at"))
+
+
+def load_dim_food_items(food_items: DataFrame, feed: DataFrame, now: dt.datetime) -> DataFrame:
+    """Adds (item, category) pairs the dimension lacks; existing rows stay as they are."""
+    return food_items.select(*FOOD_ITEM_COLUMNS).unionByName(new_food_items(food_items, feed, now))
 
 
 # Key lookup ----------------------------------------------------------------------
@@ -239,8 +261,11 @@ _FIXED_VALUES = ["customer_email", "restaurant_name", "restaurant_city", "food_i
                  "delivery_address"]
 
 
-def order_news(feed: DataFrame) -> DataFrame:
-    """Per accepted cleaned order id: values of its earliest row and the lifecycle values of its newest."""
+def order_news(feed: DataFrame, *, each: tuple[str, ...] = ()) -> DataFrame:
+    """Per accepted cleaned order id: values of its earliest row and the lifecycle values of its newest.
+
+    ``each`` names further columns to group by, such as the batch.
+    """
     rows = where_checked(checked_rows(feed), is_accepted()).select(
         F.col("t_order_id").alias("source_order_id"),
         F.lower("customer_email").alias("customer_email"),
@@ -249,18 +274,22 @@ def order_news(feed: DataFrame) -> DataFrame:
                                                "total_amount", "payment_method", "delivery_address",
                                                "order_status", "delivery_date_key", "driver_name",
                                                "rating"]],
-        *ARRIVAL)
+        *ARRIVAL, *each)
     order = arrival_key()
-    return (rows.groupBy("source_order_id")
+    return (rows.groupBy("source_order_id", *each)
             .agg(F.min_by(F.struct(*_FIXED_VALUES, *FACT_MUTABLE), order).alias("first"),
                  F.max_by(F.struct(*FACT_MUTABLE), order).alias("last"),
                  F.min(order).alias("first_arrival"), F.max(order).alias("last_arrival")))
 
 
 def merge_news(news: DataFrame) -> DataFrame:
-    """One row per order id from the news of several batches: the earliest first and the newest last values."""
+    """One row per order id from the news of several batches: the earliest first and the newest last values.
+
+    ``first_batch`` and ``last_batch`` are the smallest and largest ``batch_id`` of its news.
+    """
     return (news.groupBy("source_order_id")
-            .agg(F.min_by("first", "first_arrival").alias("first"), F.max_by("last", "last_arrival").alias("last"),
+            .agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"),
+                 F.min_by("first", "first_arrival").alias("first"), F.max_by("last", "last_arrival").alias("last"),
                  F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")))
 
 
@@ -349,6 +378,22 @@ def new_fact_rows(news: DataFrame, facts: DataFrame, customers: DataFrame, resta
                            _now(now).alias("load_timestamp"))
 
 
+def keyed_orders(orders: DataFrame, customers: DataFrame, restaurants: DataFrame, food_items: DataFrame,
+                 now: dt.datetime, top_key: int) -> DataFrame:
+    """Fact rows with their arrivals for orders whose fixed values come from their ``first`` row.
+
+    An order that has a ``fact`` row keeps its key; the others get keys above ``top_key``.
+    """
+    flat = orders.select("source_order_id", F.col("fact.order_key").alias("order_key"), "first_arrival", "last_arrival",
+                         *[F.col(f"first.{c}").alias(c) for c in _FIXED_VALUES],
+                         *[F.col(f"last.{c}").alias(c) for c in FACT_MUTABLE])
+    keyed = resolve_keys(flat, customers, restaurants, food_items).checkpoint()
+    order = [F.col("first_arrival"), F.col("source_order_id")]
+    fresh = number_rows(keyed.where("order_key is null").drop("order_key"), order, top_key, "order_key")
+    return (keyed.where("order_key is not null").unionByName(fresh)
+            .withColumn("load_timestamp", _now(now)))
+
+
 def load_fact_orders(facts: DataFrame, feed: DataFrame, customers: DataFrame, restaurants: DataFrame,
                      food_items: DataFrame, now: dt.datetime) -> DataFrame:
     """One new fact row per accepted order id the fact lacks, all values from its earliest accepted row.
@@ -378,6 +423,33 @@ def merge_order_updates(facts: DataFrame, feed: DataFrame, now: dt.datetime) ->
     return apply_news(facts, order_news(feed), now, "inner")
 
 
+def changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders whose fact row is new, gone or different, with their columns ``old`` and ``new``.
+
+    Both facts use the same keys for customers, restaurants and items.  The order key and the
+    load time don't count.  ``changed_columns`` lists what differs in updated rows.
+    """
+    compared = [c for c in FACT_COLUMNS if c not in ("order_key", "source_order_id", "load_timestamp")]
+    old, new = [df.select("source_order_id", F.struct(*compared).alias(n)) for df, n in ((before, "old"), (after, "new"))]
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in compared]))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "removed").otherwise("updated")
+    return (old.join(new, "source_order_id", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+            .withColumn("change", change)
+            .withColumn("changed_columns", F.when(F.col("change") == "updated", differs)
+                        .otherwise(F.array().cast("array<string>"))))
+
+
+def named_orders(facts: DataFrame, customers: DataFrame, restaurants: DataFrame, food_items: DataFrame) -> DataFrame:
+    """Orders with the names of their customer, restaurant and item in place of the keys."""
+    keys = ["order_key", "customer_key", "restaurant_key", "food_item_key", "load_timestamp"]
+    return (facts.join(customers.select("customer_key", "customer_email", "customer_name"), "customer_key")
+            .join(restaurants.select("restaurant_key", "restaurant_name", "restaurant_city"), "restaurant_key")
+            .join(food_items.select("food_item_key", "food_item", "category"), "food_item_key")
+            .select("source_order_id", "customer_email", "customer_name", "restaurant_name", "restaurant_city", "food_item",
+                    "category", *[c for c in FACT_COLUMNS if c not in [*keys, "source_order_id"]]))
+
+
 def merge_facts(facts: DataFrame, news: DataFrame, customers: DataFrame, restaurants: DataFrame,
                 food_items: DataFrame, now: dt.datetime) -> DataFrame:
     """The fact after one batch: every existing row (news applied) plus the batch's new orders."""
@@ -571,47 +643,6 @@ SELECT * FROM updated UNION ALL SELECT * FROM new_facts
 """
 
 
-def delivery_report(feed: DataFrame, facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per delivery (source_file, received_at), without loading: rows, rejected rows, and the orders a
-    refresh of each delivery in arrival order would insert or update.
-
-    An accepted id that the fact lacks is inserted by the first delivery that carries
-    it, or by a later one that first names its customer; until then it is parked and
-    counts as neither.  Every delivery carrying a loaded id updates it.
-    """
-    checked, delivery = checked_rows(feed), F.struct("received_at", "source_file")
-    per_delivery = (checked.groupBy("source_file", "received_at")
-                    .agg(F.count(F.lit(1)).alias("row_count"),
-                         F.count_if(F.size("reasons") > 0).alias("rows_rejected")))
-    carried = (where_checked(checked, is_accepted())
-               .select(F.col("t_order_id").alias("source_order_id"), F.lower("customer_email").alias("customer_email"),
-                       delivery.alias("delivery"), *ARRIVAL))
-    orders = (carried.groupBy("source_order_id")
-              .agg(F.min_by("customer_email", arrival_key()).alias("customer_email"), F.min("delivery").alias("_first")))
-    named = (dimension_source(checked)
-             .where(F.col("customer_email").isNotNull() & F.col("customer_name").isNotNull())
-             .groupBy("customer_email").agg(F.min(delivery).alias("_named")))
-    stored = customers.select("customer_email", F.lit(True).alias("_stored"))
-    known = facts.select("source_order_id", F.lit(True).alias("_known"))
-    at_once = F.col("_stored").isNotNull() | (F.col("_named") <= F.col("_first"))
-    loaded = (orders.join(named, "customer_email", "left").join(stored, "customer_email", "left")
-              .join(known, "source_order_id", "left")
-              .select("source_order_id", "_known", F.when(at_once, F.col("_first")).otherwise(F.col("_named")).alias("_since")))
-    inserted = (loaded.where(F.col("_known").isNull() & F.col("_since").isNotNull())
-                .select(F.col("_since").alias("delivery"), F.lit(True).alias("_inserts")))
-    updated = (carried.select("source_order_id", "delivery").distinct().join(loaded, "source_order_id")
-               .where(F.col("_known").isNotNull() | (F.col("delivery") > F.col("_since")))
-               .select("delivery", F.lit(False).alias("_inserts")))
-    counts = (inserted.unionByName(updated).groupBy("delivery.source_file", "delivery.received_at")
-              .agg(F.count_if("_inserts").alias("orders_inserted"),
-                   F.count_if(~F.col("_inserts")).alias("orders_updated")))
-    return (per_delivery.join(counts, ["source_file", "received_at"], "left")
-            .select("source_file", "received_at", "row_count", "rows_rejected",
-                    F.coalesce("orders_inserted", F.lit(0)).alias("orders_inserted"),
-                    F.coalesce("orders_updated", F.lit(0)).alias("orders_updated"))
-            .orderBy("received_at", "source_file"))
-
-
 DELIVERY_REPORT_SQL = f"""
 WITH {_SOURCE_SQL}, per_delivery AS (
   SELECT source_file, received_at, count(*) AS row_count,
@@ -630,11 +661,9 @@ WITH {_SOURCE_SQL}, per_delivery AS (
          CASE WHEN o.email IN (SELECT customer_email FROM customer_dim) OR n.since <= o.first
               THEN o.first ELSE n.since END AS since
   FROM orders o LEFT JOIN named n ON n.email = o.email
-), changes AS (
-  SELECT since AS delivery, true AS inserts FROM loaded WHERE NOT known AND since IS NOT NULL
-  UNION ALL
-  SELECT c.delivery, false FROM (SELECT DISTINCT id, (received_at, source_file) AS delivery FROM acc) c
-  JOIN loaded l ON l.id = c.id WHERE l.known OR c.delivery > l.since
+), changes AS (  -- an order that waits for its customer's name isn't in the fact yet
+  SELECT c.delivery, NOT l.known AND (l.since IS NULL OR l.since >= c.delivery) AS inserts
+  FROM (SELECT DISTINCT id, (received_at, source_file) AS delivery FROM acc) c JOIN loaded l ON l.id = c.id
 )
 SELECT d.source_file, d.received_at, d.row_count, d.rows_rejected,
        count(*) FILTER (WHERE m.inserts) AS orders_inserted,

@@ -97,3 +97,12 @@ class JobLog:
         status = "FAILED" if error is not None else "SUCCESS"
         row = (job_id, job_name, status, int(rows), started, now, error, source_file, 1)
         self.append(self.spark.createDataFrame([row], EVENTS))
+
+    def record(self, runs: list[tuple[str, str, int, str | None]], started: dt.datetime, now: dt.datetime) -> None:
+        """Log runs that are over, as (job name, source file, rows, error), in one write."""
+        first = self.next_job_id()
+        events = [event for job_id, (name, source, rows, error) in enumerate(runs, first) for event in (
+            (job_id, name, "STARTED", 0, started, None, None, source, 0),
+            (job_id, name, "SUCCESS" if error is None else "FAILED", int(rows), started, now, error, source, 1))]
+        if events:
+            self.append(self.spark.createDataFrame(events, EVENTS))

@@ -1,8 +1,9 @@
-"""End-to-end runs over a warehouse store: CSV drops to reports, and one refresh per delivery."""
+"""End-to-end runs over a warehouse store, from CSV drops to the warehouse, and exports."""
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 import time
 from dataclasses import dataclass
@@ -13,9 +14,10 @@ from pyspark.sql import types as T
 
 from ordermart import schemas as S
 from ordermart.functions.dates import build_calendar
+from ordermart.operators.conform import is_accepted, is_dimension_source, with_reasons
 from ordermart.plans.audit import JobLog
 from ordermart.plans.refresh import pending_batches, refresh, stage_batch
-from ordermart.plans.store import WarehouseStore
+from ordermart.plans.store import PARKED, WarehouseStore
 from ordermart.sources.csv_drops import parse_drops
 
 log = logging.getLogger(__name__)
@@ -63,13 +65,13 @@ def csv_to_warehouse(store: WarehouseStore, files: DataFrame, now: dt.datetime,
          .select("file_name", "record_no", "field_count", "header_count", "raw_record")
          .write.mode("overwrite").parquet(quarantine))
     rows = drop_rows(parsed)
-    batch_id = _next_batch_id(store)
+    batch_id = store.next_batch_id()
     summary.rows_staged = stage_batch(store, rows, batch_id, now, job_log)
     if summary.rows_staged == 0 or not pending_batches(store):
         summary.seconds = time.monotonic() - began
         return summary
     result = refresh(store, now, job_log)
-    summary.orders_inserted = result.orders_inserted
+    summary.orders_inserted = result.orders_unknown
     summary.orders_updated = result.orders_updated
     summary.rows_rejected = result.rows_rejected
     summary.seconds = time.monotonic() - began
@@ -77,42 +79,6 @@ def csv_to_warehouse(store: WarehouseStore, files: DataFrame, now: dt.datetime,
     return summary
 
 
-def _next_batch_id(store: WarehouseStore) -> int:
-    if not store.has_staging():
-        return 1
-    top = store.read_staging().agg(F.max("batch_id")).first()[0]
-    return (top or 0) + 1
-
-
-DELIVERY_REPORT = T.StructType([
-    T.StructField("source_file", T.StringType()), T.StructField("received_at", T.TimestampNTZType()),
-    T.StructField("row_count", T.LongType()), T.StructField("rows_rejected", T.LongType()),
-    T.StructField("orders_inserted", T.LongType()), T.StructField("orders_updated", T.LongType())])
-
-
-def load_by_delivery(store: WarehouseStore, feed: DataFrame, now: dt.datetime,
-                     job_log: JobLog | None = None) -> DataFrame:
-    """Apply each delivery (source_file, received_at) as its own staged batch and refresh, in arrival order.
-
-    The state is committed after every delivery; a failing delivery raises,
-    leaving it pending and the earlier ones committed.  The report has one row
-    per applied delivery.
-    """
-    spark = store.spark
-    deliveries = (feed.groupBy("source_file", "received_at").agg(F.count(F.lit(1)).alias("n"))
-                  .orderBy("received_at", "source_file").collect())
-    report = []
-    batch_id = _next_batch_id(store)
-    for d in deliveries:
-        rows = feed.where((F.col("source_file") == d.source_file) & (F.col("received_at") == d.received_at))
-        stage_batch(store, rows, batch_id, now, job_log, d.source_file, known_non_empty=True)
-        result = refresh(store, now, job_log, batch_ids=[batch_id])
-        report.append((d.source_file, d.received_at, int(d.n), result.rows_rejected,
-                       result.orders_inserted, result.orders_updated))
-        batch_id += 1
-    return spark.createDataFrame(report, DELIVERY_REPORT)
-
-
 def load_summary(before: DataFrame, after: DataFrame, key: str, compared: list[str],
                  target: str) -> DataFrame:
     """Rows a load inserted, updated (some compared column changed, NULLs equal) or left unchanged."""
@@ -128,6 +94,55 @@ def load_summary(before: DataFrame, after: DataFrame, key: str, compared: list[s
     ).select(F.lit(target).alias("target"), "inserted", "updated", "unchanged")
 
 
+def load_report(store: WarehouseStore, run_id: int, batch_id: int, summary: RunSummary, now: dt.datetime) -> DataFrame:
+    """What became of a batch's rows in each step of the run that loaded it at ``now``.
+
+    ``rows_in`` and ``rows_skipped`` count rows of the batch, ``inserted`` and ``updated`` rows of the
+    step's table; a known member that the batch names counts as updated even if its values stay.
+    """
+    before, after = [WarehouseStore(store.spark, store.root, store.order_parts, until=r).read() for r in (run_id - 1, run_id)]
+    rows = with_reasons(store.read_staging([batch_id]), store.state.calendar)
+    parked = store.read_changes(PARKED, T.StructType([T.StructField("source_order_id", T.StringType())]))
+    rows = rows.join(parked.withColumn("parked", F.lit(True)), F.col("t_order_id") == F.col("source_order_id"), "left")
+
+    def used(*names: str):
+        return functools.reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names], is_dimension_source())
+    uses = {"customers": used("customer_email", "customer_name"), "restaurants": used("restaurant_name", "restaurant_city"),
+            "food_items": used("food_item", "category"), "orders": is_accepted() & F.col("parked").isNull()}
+    skipped = rows.agg(F.count("*").alias("rows"), *[F.count_if(~u).alias(step) for step, u in uses.items()]).first()
+    report = [("stage", summary.rows_extracted + summary.malformed_records, summary.malformed_records, summary.rows_staged, 0)]
+    for step, old, new, stamp in [("customers", before.customers, after.customers, "updated_at"),
+                                  ("restaurants", before.restaurants, after.restaurants, "updated_at"),
+                                  ("food_items", before.food_items, after.food_items, None),
+                                  ("orders", before.facts, after.facts, "load_timestamp")]:
+        touched = F.count_if(F.col(stamp) == F.lit(now).cast("timestamp_ntz")) if stamp else F.lit(0)
+        total, stamped = new.agg(F.count("*"), touched).first()
+        inserted = total - old.count()
+        report.append((step, skipped.rows, skipped[step], inserted, max(stamped - inserted, 0)))
+    return store.spark.createDataFrame(report, "step string, rows_in bigint, rows_skipped bigint, inserted bigint, updated bigint")
+
+
+def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows of a table that are new, gone or different, whole, with ``change`` and ``changed_columns``.
+
+    Rows pair up by ``key``.  Every column counts; removed rows come as they were.
+    """
+    old, new = [df.select(key, F.struct(*before.columns).alias(n)) for df, n in ((before, "old"), (after, "new"))]
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in before.columns]))
+    change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "removed").otherwise("updated")
+    return (old.join(new, key, "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(F.coalesce("new", "old").alias("row"), change.alias("change"),
+                    F.when(change == "updated", differs).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+            .select("row.*", "change", "changed_columns"))
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The table after ``table_changes``: what a consumer does to its earlier export."""
+    kept = table.join(changes.select(key), key, "left_anti").select(*table.columns)
+    return kept.unionByName(changes.where("change <> 'removed'").select(*table.columns))
+
+
 # Columns whose change counts as an update, per table (keys and audit times excluded).
 SUMMARY_COLUMNS = {
     S.CUSTOMERS: ("customer_key", ["customer_name", "customer_email", "customer_phone"]),

@@ -135,4 +135,5 @@ FACTS = "order_facts"
 CALENDAR = "dim_date"
 FEED = "order_feed"
 FEED_FILES = "feed_files"
+DROPS = "order_drops"
 JOBS = "job_log"

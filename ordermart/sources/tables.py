@@ -33,6 +33,11 @@ def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     )
 
 
+def empty_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(*[spark.createDataFrame([], schema) for schema in (
+        S.CUSTOMER_DIM, S.RESTAURANT_DIM, S.FOOD_ITEM_DIM, S.ORDER_FACT)])
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, S.FEED)
 

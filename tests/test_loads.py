@@ -40,7 +40,7 @@ def test_failed_refresh_leaves_old_state_and_retry_succeeds(spark, small, monkey
     def fail(*args):
         raise OSError("no space left")
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(WarehouseStore, "write_fact_months", fail)
+        patched.setattr(WarehouseStore, "write_facts", fail)
         refresh(store, NOW, log)
     assert store.read_facts().count() == before
     assert sorted(map(tuple, store.read_dimension(schemas.CUSTOMERS).collect()), key=str) == customers_before
@@ -153,24 +153,6 @@ def test_missing_drop_folder_raises(spark):
         csv_drops.read_drop_folder(spark, os.path.join(work_dir(spark, "none"), "absent"))
 
 
-@pytest.mark.parametrize("sample", ["small", "odd"])
-def test_delivery_loop_agrees_with_one_pass_report(spark, request, sample):
-    """In the odd sample, an order of the first delivery gets its customer's name with the second."""
-    folder = request.getfixturevalue(sample)
-    feed = read_feed(spark, folder)
-    firsts = (feed.select("received_at", "source_file").distinct()
-              .orderBy("received_at", "source_file").limit(3).collect())
-    keys = spark.createDataFrame([(r.received_at, r.source_file) for r in firsts],
-                                 "received_at timestamp_ntz, source_file string")
-    part = feed.join(keys, ["received_at", "source_file"])
-    store, log = _store(spark, folder, "loop")
-    looped = runs.load_by_delivery(store, part, NOW, log)
-    before = read_warehouse(spark, folder)
-    report = warehouse.delivery_report(part, before.facts, before.customers)
-    assert normalized(spark_rows(looped), False) == normalized(spark_rows(report), False)
-    assert sorted(r.status for r in log.state().collect()) == ["SUCCESS"] * 6
-
-
 def test_quality_by_delivery_sums_to_whole_feed(spark, odd):
     by_file = jobs.dq_report_by_file(spark, odd)
     whole = {r.rule: r.checked for r in jobs.dq_report(spark, odd).collect()}
@@ -200,7 +182,7 @@ def test_calendar_weeks(spark):
 LAZY_JOBS = ["revenue_by_restaurant", "revenue_by_category", "daily_order_trend", "star_view",
              "mom_revenue_change_by_city", "order_kpis", "recent_orders", "dq_report",
              "dq_report_by_file", "split_rejects", "resolve_keys", "merge_order_updates",
-             "mark_processed", "read_order_files", "incremental_load_by_file", "customer_updates",
+             "mark_processed", "read_order_files", "customer_updates",
              "restaurant_rating_trend", "late_arrivals_by_delivery", "delivery_times_by_city",
              "customer_retention_by_cohort", "warehouse_constraints"]
 
