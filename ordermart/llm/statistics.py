@@ -69,8 +69,12 @@ def labelled_sample(statistics: DataFrame, labels: DataFrame, max_rows: int):
     """At most ``max_rows`` labelled rows for fitting a model, as a pandas frame with a ``quality`` column.
 
     Rows are taken in the order of a hash of their id, so the same rows are drawn
-    however the tables are stored.  Labels other than 0 and 1 are left out.
+    however the tables are stored.  Labels other than 0 and 1 are left out.  Hashes
+    above the share needed are left out first, so that no more than the sample is sent.
     """
     marks = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    rows = statistics.select("doc_id").join(marks, "doc_id").count()
+    if rows > 2 * max_rows:  # a tenth more than needed, as hashes don't fall evenly
+        marks = marks.where(F.xxhash64("doc_id") < int(1.1 * max_rows / rows * 2**64) - 2**63)
     return (statistics.select("doc_id", *FEATURES).join(marks, "doc_id")
             .orderBy(F.xxhash64("doc_id"), "quality", *FEATURES).limit(max_rows).toPandas())
