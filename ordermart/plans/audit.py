@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart import schemas as S
-from ordermart.session import path_exists
+from ordermart.session import path_exists, small_frame
 
 EVENTS = T.StructType(S.JOB_LOG.fields + [T.StructField("event_no", T.IntegerType(), False)])
 LOG_COLUMNS = [f.name for f in S.JOB_LOG.fields]
@@ -89,14 +89,14 @@ class JobLog:
     def start(self, job_name: str, now: dt.datetime, source_file: str | None = None) -> int:
         job_id = self.next_job_id()
         row = (job_id, job_name, "STARTED", 0, now, None, None, source_file, 0)
-        self.append(self.spark.createDataFrame([row], EVENTS))
+        self.append(small_frame(self.spark, [row], EVENTS))
         return job_id
 
     def finish(self, job_id: int, job_name: str, started: dt.datetime, now: dt.datetime, *,
                rows: int = 0, error: str | None = None, source_file: str | None = None) -> None:
         status = "FAILED" if error is not None else "SUCCESS"
         row = (job_id, job_name, status, int(rows), started, now, error, source_file, 1)
-        self.append(self.spark.createDataFrame([row], EVENTS))
+        self.append(small_frame(self.spark, [row], EVENTS))
 
     def record(self, runs: list[tuple[str, str, int, str | None]], started: dt.datetime, now: dt.datetime) -> None:
         """Log runs that are over, as (job name, source file, rows, error), in one write."""
@@ -105,4 +105,4 @@ class JobLog:
             (job_id, name, "STARTED", 0, started, None, None, source, 0),
             (job_id, name, "SUCCESS" if error is None else "FAILED", int(rows), started, now, error, source, 1))]
         if events:
-            self.append(self.spark.createDataFrame(events, EVENTS))
+            self.append(small_frame(self.spark, events, EVENTS))

@@ -67,10 +67,11 @@ def csv_to_warehouse(store: WarehouseStore, files: DataFrame, now: dt.datetime,
     rows = drop_rows(parsed)
     batch_id = store.next_batch_id()
     summary.rows_staged = stage_batch(store, rows, batch_id, now, job_log)
-    if summary.rows_staged == 0 or not pending_batches(store):
+    pending = pending_batches(store) if summary.rows_staged else []
+    if not pending:
         summary.seconds = time.monotonic() - began
         return summary
-    result = refresh(store, now, job_log)
+    result = refresh(store, now, job_log, batch_ids=pending)
     summary.orders_inserted = result.orders_unknown
     summary.orders_updated = result.orders_updated
     summary.rows_rejected = result.rows_rejected

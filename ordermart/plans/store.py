@@ -37,7 +37,7 @@ from ordermart import schemas as S
 from ordermart.functions.dates import CALENDAR_END, CALENDAR_START, build_calendar
 from ordermart.operators.staging import ARRIVAL
 from ordermart.operators.warehouse import replace_rows
-from ordermart.session import path_exists, subfolders
+from ordermart.session import path_exists, small_frame, subfolders
 from ordermart.sources.tables import Warehouse
 
 Calendar = tuple[dt.date, dt.date]
@@ -162,7 +162,8 @@ class WarehouseStore:
         first, last = calendar or self.state.calendar
         rows = [T.Row(**({f.name: None for f in LEDGER.fields} | {
             "run_id": run_id, "first_day": first, "last_day": last, "committed_at": now} | e)) for e in entries]
-        (self.spark.createDataFrame([tuple(r) for r in rows], LEDGER).coalesce(1)
+        stored = [tuple(r)[:3] + ([dict(zip(PART.names, p)) for p in r.parts or []] or None,) + tuple(r)[4:] for r in rows]
+        (small_frame(self.spark, stored, LEDGER).coalesce(1)
          .write.mode("overwrite").parquet(self.path("ledger", f"run={run_id}")))
         for row in rows:
             self.state.apply(row)

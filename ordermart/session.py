@@ -5,7 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Settings every job relies on: naive timestamps are read and shown in UTC, and
 # adaptive execution re-plans joins and coalesces shuffle partitions at run time.
@@ -78,6 +81,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/ordermart/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def small_frame(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A few rows as a DataFrame, handed over as an Arrow table: no task needs Python for them."""
+    columns = zip(*rows) if rows else [[] for _ in schema]
+    kinds = to_arrow_schema(schema)
+    return spark.createDataFrame(pa.table([pa.array(c, k.type) for c, k in zip(columns, kinds)], schema=kinds), schema)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
