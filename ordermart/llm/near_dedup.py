@@ -124,6 +124,9 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     is the smallest ``doc_id`` reachable by links, and that document is kept.  Null
     and empty texts have no shingles and no links.  Rows that share a ``doc_id``
     count as one document; rows without one are kept and linked with nothing.
+
+    No link is made wrongly, but one between texts that are only just similar enough is
+    missed with a chance of about MISSED, if no other text leads from one to the other.
     """
     least = least_shared(percent / 100)
 
