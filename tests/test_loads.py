@@ -17,7 +17,7 @@ from ordermart.plans import runs
 from ordermart.plans.audit import JobLog
 from ordermart.plans.refresh import pending_batches, refresh, stage_batch
 from ordermart.plans.store import WarehouseStore
-from ordermart.session import work_dir
+from ordermart.session import subfolders, work_dir
 from ordermart.sources import csv_drops
 from ordermart.sources.tables import read_feed, read_feed_files, read_warehouse
 from tests.oracle import assert_matches, normalized, spark_rows
@@ -206,3 +206,13 @@ def test_export_reads_back_equal_to_its_sources(spark, odd):
             back = spark.read.format(fmt).schema(df.schema).load(f"{folder}/{name}")
             assert counts[name] == df.count()
             assert normalized(spark_rows(back), False) == normalized(spark_rows(df), False)
+
+
+def test_refresh_leaves_no_uncompressed_rows(spark, small):
+    store, log = _store(spark, small, "disk")
+    spark.range(1).checkpoint()
+    folder = spark.sparkContext.getCheckpointDir()
+    before = set(subfolders(spark, folder))
+    stage_batch(store, read_feed(spark, small), 1, NOW, log)
+    refresh(store, NOW, log)
+    assert set(subfolders(spark, folder)) <= before
