@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermart import jobs, schemas
 from ordermart.operators import warehouse
 from ordermart.functions.text import clean
-from ordermart.plans import runs
+from ordermart.plans import deliveries, runs
 from ordermart.plans.audit import JobLog
 from ordermart.plans.refresh import pending_batches, refresh, stage_batch
 from ordermart.plans.store import WarehouseStore
@@ -216,3 +216,14 @@ def test_refresh_leaves_no_uncompressed_rows(spark, small):
     stage_batch(store, read_feed(spark, small), 1, NOW, log)
     refresh(store, NOW, log)
     assert set(subfolders(spark, folder)) <= before
+
+
+def test_deliveries_are_staged_together(spark, small):
+    store, log = _store(spark, small, "together")
+    feed = read_feed(spark, small)
+    report = deliveries.load_by_delivery(store, feed, NOW, log)
+    count = report.count()
+    assert count > 1 and store.staged_batches() == [1] and store.next_batch_id() == count + 1
+    staged = store.read_staging()
+    assert staged.count() == feed.count() and staged.select("batch_id").distinct().count() == count
+    assert pending_batches(store) == []
