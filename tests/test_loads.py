@@ -218,6 +218,17 @@ def test_refresh_leaves_no_uncompressed_rows(spark, small):
     assert set(subfolders(spark, folder)) <= before
 
 
+def test_loads_remove_their_intermediate_rows(spark, small):
+    store, log = _store(spark, small, "passing")
+    folder = store.root.rsplit("/", 1)[0]
+    before = set(subfolders(spark, folder))
+    feed = read_feed(spark, small)
+    stage_batch(store, feed.where("line_no % 2 = 0"), 1, NOW, log)
+    refresh(store, NOW, log)
+    assert set(subfolders(spark, folder)) == before
+    assert store.read_facts().count() > 0
+
+
 def test_deliveries_are_staged_together(spark, small):
     store, log = _store(spark, small, "together")
     feed = read_feed(spark, small)
