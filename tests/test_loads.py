@@ -229,6 +229,18 @@ def test_loads_remove_their_intermediate_rows(spark, small):
     assert store.read_facts().count() > 0
 
 
+def test_withdrawal_removes_its_intermediate_rows(spark, small):
+    store, log = _store(spark, small, "withdrawn")
+    feed = read_feed(spark, small)
+    stage_batch(store, feed, 1, NOW, log)
+    refresh(store, NOW, log)
+    spark.range(1).checkpoint()
+    folders = [store.root.rsplit("/", 1)[0], spark.sparkContext.getCheckpointDir()]
+    before = [set(subfolders(spark, f)) for f in folders]
+    deliveries.withdraw_delivery(store, *deliveries.worst_delivery(feed), NOW, log)
+    assert all(set(subfolders(spark, f)) <= was for f, was in zip(folders, before))
+
+
 def test_deliveries_are_staged_together(spark, small):
     store, log = _store(spark, small, "together")
     feed = read_feed(spark, small)
