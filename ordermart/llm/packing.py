@@ -22,13 +22,14 @@ from ordermart.llm.texts import map_texts
 END_OF_TEXT = 1
 TASK_ITEMS = 100_000    # underfull sequences that one task packs again
 KNOWN_WORDS = 1_000_000  # tokenized words that a worker remembers, in about 200 MB
+WORDS_AT_ONCE = 10_000   # new words of a text that are tokenized in one call
 PIECE = "struct<doc_id:{id}, piece:int, start:bigint, length:bigint, ids_crc32:bigint>"
 
 
 class WordIds(dict):
     """Token ids of single words as little-endian unsigned 32-bit numbers, remembered once computed.
 
-    For tokenizers that drop white space and never join tokens across it.
+    For tokenizers that drop white space and never join tokens across it. New words of a text are tokenized together.
     """
 
     def __init__(self, path: str, most: int):
@@ -42,8 +43,24 @@ class WordIds(dict):
         self[word] = found = array.array("I", ids).tobytes()
         return found
 
+    def learn(self, words: list[bytes]) -> None:
+        """Tokenize words together, one per line: a call costs more than a short word."""
+        if len(self) + len(words) > self.most:
+            self.clear()
+        lines = [word.decode("utf-8", "replace") for word in words]
+        found = self.tokenizer.encode("\n".join(lines), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        ends = np.cumsum([len(line) + 1 for line in lines])
+        cuts = (4 * np.searchsorted(starts, ends)).tolist()
+        ids = array.array("I", found.ids).tobytes()
+        self.update(zip(words, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
+
     def of_text(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        words = text.split()
+        new = [word for word in set(words) if word not in self]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[at:at + WORDS_AT_ONCE])
+        return b"".join(map(self.__getitem__, words))
 
 
 @functools.cache

@@ -235,6 +235,23 @@ def test_best_fit_never_overfills_and_fills_well():
     assert filled.max() <= 1000 and len(filled) <= 1.01 * -(-lengths.sum() // 1000)
 
 
+@pytest.mark.parametrize("most", [3, 1000])
+def test_new_words_are_tokenized_together(tmp_path, most):
+    alphabet = Tokenizer(models.BPE({c: k for k, c in enumerate("abcdefé")}, []))  # a word has as many ids as letters
+    alphabet.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    alphabet.save(str(tmp_path / "letters.json"))
+    words, calls = packing.WordIds(str(tmp_path / "letters.json"), most), []
+
+    class Counted:
+        def encode(self, text, **options):
+            calls.append(text)
+            return alphabet.encode(text, **options)
+    words.tokenizer = Counted()
+    for text in ["abc é  fade\nabc b", "", "b bé é", "cab"]:
+        assert list(np.frombuffer(words.of_text(text.encode()), "<u4")) == alphabet.encode(text).ids
+    assert most == 3 or len(calls) == 3
+
+
 def test_packing_round_trip(spark, varied, tmp_path):
     words = sorted({w for t in varied for w in WORD.findall(t or "")})
     tokenizer = Tokenizer(models.WordLevel({w: k + 2 for k, w in enumerate(words)}, unk_token=words[0]))
