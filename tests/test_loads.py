@@ -15,7 +15,7 @@ from ordermart.operators import warehouse
 from ordermart.functions.text import clean
 from ordermart.plans import deliveries, runs
 from ordermart.plans.audit import JobLog
-from ordermart.plans.refresh import pending_batches, refresh, stage_batch
+from ordermart.plans.refresh import checked_batches, pending_batches, refresh, stage_batch
 from ordermart.plans.store import WarehouseStore
 from ordermart.session import subfolders, work_dir
 from ordermart.sources import csv_drops
@@ -56,6 +56,22 @@ def test_failed_refresh_leaves_old_state_and_retry_succeeds(spark, small, monkey
     assert statuses == ["FAILED", "SUCCESS"]
 
 
+def test_checked_rows_keep_text_only_where_rejected(spark, small):
+    store, log = _store(spark, small, "checked")
+    feed = read_feed(spark, small).limit(40)
+    # Damaged on purpose, made up for this test.
+    bad = feed.limit(3).withColumns({"order_id": F.lit("bad"), "quantity": F.lit("many")})
+    stage_batch(store, feed.where("order_id is not null").unionByName(bad), 1, NOW, log)
+    rows = checked_batches(store, [1]).collect()
+    assert any(not r.reasons for r in rows)
+    for r in rows:
+        if r.reasons:
+            assert r.order_id != "bad" or r.quantity == "many"
+        else:
+            assert r.t_order_id and r.t_quantity and r.customer_email and r.order_id is r.quantity is r.order_date is None
+    assert sum(r.order_id == "bad" for r in rows) == 3
+
+
 def test_replaying_a_batch_changes_no_business_column(spark, small):
     store, log = _store(spark, small, "replay")
     feed = read_feed(spark, small)
