@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from ordermart import schemas as S
 from ordermart.functions.dates import build_calendar
 from ordermart.operators.conform import is_accepted, is_dimension_source, with_reasons
+from ordermart.operators.keys import max_key
 from ordermart.plans.audit import JobLog
 from ordermart.plans.refresh import pending_batches, refresh, stage_batch
 from ordermart.plans.store import PARKED, WarehouseStore
@@ -126,13 +127,16 @@ def load_report(store: WarehouseStore, run_id: int, batch_id: int, summary: RunS
 def table_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Rows of a table that are new, gone or different, whole, with ``change`` and ``changed_columns``.
 
-    Rows pair up by ``key``.  Every column counts; removed rows come as they were.
+    Rows pair up by ``key``, a number.  Every column counts; removed rows come as they were.
+    Rows with keys above all of the old table are new: they need not be looked for there.
     """
     old, new = [df.select(key, F.struct(*before.columns).alias(n)) for df, n in ((before, "old"), (after, "new"))]
+    added = F.col(key) > max_key(before, key)
     differs = F.array_compact(F.array(*[
         F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in before.columns]))
     change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "removed").otherwise("updated")
-    return (old.join(new, key, "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    paired = old.join(new.where(F.coalesce(~added, F.lit(True))), key, "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+    return (paired.unionByName(new.where(added).withColumn("old", F.lit(None).cast(old.schema["old"].dataType)))
             .select(F.coalesce("new", "old").alias("row"), change.alias("change"),
                     F.when(change == "updated", differs).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
             .select("row.*", "change", "changed_columns"))
